@@ -12,7 +12,9 @@ Rejected payloads get the first matching reason, in this order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.functions.times import PAYLOAD_TIME_PATTERN, parse_payload_time
@@ -28,56 +30,76 @@ PAYLOAD_FIELDS = ("user_id", "event_time", "value", "event_type")
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
-def _field(doc: Column, name: str) -> Column:
-    return F.try_variant_get(doc, f"$.{name}", "variant")
-
-
-def _is_int32(field: Column, doc: Column, name: str) -> Column:
-    as_long = F.try_variant_get(doc, f"$.{name}", "bigint")
-    return (F.schema_of_variant(field) == "BIGINT") & as_long.between(INT_MIN, INT_MAX)
+def decode_payload(frame: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+    """Decode the binary JSON payload column ``value`` of ``frame``.
 
+    Returns ``keep`` columns plus ``user_id`` int, ``event_type`` string,
+    ``value`` int, ``event_time`` timestamp and ``reject_reason`` string,
+    which is null exactly when the payload is valid.  Decoded fields of
+    rejected payloads are null.
 
-def decode_payload(value: Column) -> Column:
-    """Decode a binary JSON payload into a struct.
-
-    Fields: ``user_id`` int, ``event_type`` string, ``value`` int,
-    ``event_time`` timestamp and ``reject_reason`` string, which is null
-    exactly when the payload is valid.  Decoded fields of rejected payloads
-    are null.
+    The work is staged in successive projections (parse once, then pick
+    fields, then test them) so that Spark evaluates each JSON parse a single
+    time per row instead of once per use.
     """
-    text = value.cast("string")
-    doc = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
-    # try_parse_json accepts a valid prefix; require the text to be one object.
-    is_object = doc.isNotNull() & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
-
-    fields = {name: _field(doc, name) for name in PAYLOAD_FIELDS}
+    keep = list(keep)
+    text = F.col(value).cast("string")
+    # The parse is the output of a one-row generator: a later filter on the
+    # reject reason stops there instead of being pushed down to the scan with
+    # every JSON parse inlined into it.
+    parsed = frame.select(
+        *keep,
+        F.inline(
+            F.array(
+                F.struct(
+                    text.alias("_text"),
+                    F.when(F.is_valid_utf8(text), F.try_parse_json(text)).alias("_doc"),
+                )
+            )
+        ),
+    )
+    picked = parsed.select(
+        *keep,
+        # try_parse_json accepts a valid prefix; require the text to be one object.
+        (F.col("_doc").isNotNull() & F.col("_text").rlike(r"^\s*\{") & F.col("_text").rlike(r"\}\s*$")).alias("_object"),
+        *[F.try_variant_get("_doc", f"$.{name}", "variant").alias(f"_v_{name}") for name in PAYLOAD_FIELDS],
+    )
     missing = None
     for name in PAYLOAD_FIELDS:
-        absent = fields[name].isNull() | F.is_variant_null(fields[name])
+        field = F.col(f"_v_{name}")
+        absent = field.isNull() | F.is_variant_null(field)
         missing = absent if missing is None else (missing | absent)
 
+    def int32(name: str) -> Column:
+        field = F.col(f"_v_{name}")
+        as_long = F.try_variant_get(field, "$", "bigint")
+        return (F.schema_of_variant(field) == "BIGINT") & as_long.between(INT_MIN, INT_MAX)
+
     typed = (
-        _is_int32(fields["user_id"], doc, "user_id")
-        & _is_int32(fields["value"], doc, "value")
-        & (F.schema_of_variant(fields["event_type"]) == "STRING")
-        & (F.schema_of_variant(fields["event_time"]) == "STRING")
+        int32("user_id")
+        & int32("value")
+        & (F.schema_of_variant(F.col("_v_event_type")) == "STRING")
+        & (F.schema_of_variant(F.col("_v_event_time")) == "STRING")
     )
-    time_text = F.try_variant_get(doc, "$.event_time", "string")
-    event_time = parse_payload_time(time_text)
-
-    reason = (
-        F.when(~is_object | doc.isNull(), F.lit(NOT_JSON))
+    checked = picked.select(
+        *keep,
+        *[F.col(f"_v_{name}") for name in PAYLOAD_FIELDS],
+        F.when(~F.col("_object"), F.lit(NOT_JSON))
         .when(missing, F.lit(MISSING_FIELD))
         .when(~typed, F.lit(BAD_TYPE))
-        .when(event_time.isNull(), F.lit(BAD_TIME))
+        .alias("_early_reason"),
+        parse_payload_time(F.try_variant_get("_v_event_time", "$", "string")).alias("_time"),
     )
-    ok = reason.isNull()
-    return F.struct(
-        F.when(ok, F.try_variant_get(doc, "$.user_id", "int")).alias("user_id"),
-        F.when(ok, F.try_variant_get(doc, "$.event_type", "string")).alias("event_type"),
-        F.when(ok, F.try_variant_get(doc, "$.value", "int")).alias("value"),
-        F.when(ok, event_time).alias("event_time"),
-        reason.alias("reject_reason"),
+    reason = F.coalesce(F.col("_early_reason"), F.when(F.col("_time").isNull(), F.lit(BAD_TIME)))
+    reasoned = checked.select(*keep, *[F.col(f"_v_{n}") for n in PAYLOAD_FIELDS], "_time", reason.alias("reject_reason"))
+    ok = F.col("reject_reason").isNull()
+    return reasoned.select(
+        *keep,
+        F.when(ok, F.try_variant_get("_v_user_id", "$", "int")).alias("user_id"),
+        F.when(ok, F.try_variant_get("_v_event_type", "$", "string")).alias("event_type"),
+        F.when(ok, F.try_variant_get("_v_value", "$", "int")).alias("value"),
+        F.when(ok, F.col("_time")).alias("event_time"),
+        "reject_reason",
     )
 
 
