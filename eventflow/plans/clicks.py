@@ -203,3 +203,12 @@ def daily_active_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def session_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.duration_quantiles(session_metrics(spark, tables_dir))
+
+
+def churn_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-fitted churn score for every labelled user seen in the click log."""
+    from eventflow.operators.churn import churn_features, cross_fitted_scores
+
+    labels = read_table(spark, tables_dir, "user_outcomes")
+    rows = churn_features(user_behavior_features(spark, tables_dir), labels, KEY)
+    return cross_fitted_scores(rows, KEY)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.config import use_utc
+from eventflow.config import run_dir, use_utc
 from eventflow.operators import serving
 from eventflow.operators import sessions as S
 from eventflow.operators import topic as T
@@ -47,10 +47,19 @@ def totals_int_overflow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.int32_overflow(window_totals(spark, tables_dir))
 
 
-def encoded_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid events re-encoded as JSON payload text, by source partition and offset."""
-    out = T.encode_events(decode_events(spark, tables_dir))
-    return out.select("partition", "offset", F.col("value").cast("string").alias("payload"))
+def encoded_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid events re-encoded as unkeyed JSON messages for replay into a topic.
+
+    The messages (null ``key``, UTF-8 JSON ``value``) are written to a
+    Parquet topic folder with Kafka's columns; the payloads are returned from
+    that folder by source partition and offset.  To publish to Kafka instead,
+    write :func:`eventflow.operators.topic.encode_events` output with
+    ``format("kafka")``."""
+    out = out_dir or f"{run_dir(spark, 'encoded')}/topic"
+    messages = T.encode_events(decode_events(spark, tables_dir))
+    messages.write.mode("append").parquet(out)
+    written = spark.read.parquet(out)
+    return written.select("partition", "offset", F.col("value").cast("string").alias("payload"))
 
 
 def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
