@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventflow.operators.sessions import DEFAULT_BUCKET_SECONDS
+
+# Hour buckets over which a funnel's per-session times are spread for joins.
+FUNNEL_BUCKET_SECONDS = 3600
 
 # Funnel of the shop: view, then click, then add_to_cart, then purchase.
 SHOP_FUNNEL = ("view", "click", "add_to_cart", "purchase")
@@ -103,7 +105,7 @@ def funnel(
     time: str = "event_time",
     kind: str = "event_type",
     steps: Sequence[str] = SHOP_FUNNEL,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int = FUNNEL_BUCKET_SECONDS,
 ) -> DataFrame:
     """Sessions reaching each step of an ordered funnel.
 

@@ -7,20 +7,22 @@ seconds.
 
 Scale design.  A single window partitioned by key would put all events of one
 key into one task, and one account (a crawler, a test device) can hold a large
-share of all rows.  The sequence is therefore cut into (key, time bucket)
-pieces:
-
-1. one window pass per (key, bucket) gives each event its in-bucket previous
-   time and a running count of in-bucket session starts;
-2. a per-(key, bucket) summary (first and last time, starts inside) is at most
-   one row per bucket a key is active in, so it is bounded by the time span,
-   not by the number of events;
-3. a window over that summary carries the previous bucket's last time and the
-   number of sessions begun before each bucket;
-4. the summary is joined back on (key, bucket), a join whose keys are spread
-   over time and so carry no hot key.
-
-The result equals a single ordered pass over each key's whole sequence.
+share of all rows.  Time is therefore cut into buckets no longer than the gap
+(``bucket_seconds <= gap_seconds``).  Two events in one bucket are less than a
+gap apart, so a session can only start at the first event of a bucket, and
+everything about session boundaries follows from a per-(key, bucket) summary:
+
+1. an aggregation (with map-side partial aggregation) gives each (key,
+   bucket) its first and last time; it has at most one row per bucket a key
+   is active in, so it is bounded by the time span, not by the event count;
+2. a window over that summary, per key in bucket order, marks buckets whose
+   first event starts a session and numbers the sessions;
+3. events get their session number by a join on (key, bucket), whose keys are
+   spread over time and so carry no hot key.
+
+No step sorts all events of a key in one task.  Per-event outputs (the
+previous event's time) add one window per (key, bucket).  The result equals a
+single ordered pass over each key's whole sequence.
 """
 
 from __future__ import annotations
@@ -31,7 +33,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_GAP_SECONDS = 1800
-DEFAULT_BUCKET_SECONDS = 3600
 
 _B = "_sess_bucket"
 
@@ -40,13 +41,73 @@ def _seconds(col: Column) -> Column:
     return F.unix_seconds(col)
 
 
+def _bucketed(events: DataFrame, key: str, time: str, bucket_seconds: int) -> DataFrame:
+    valid = events.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+    return valid.withColumn(_B, F.floor(_seconds(F.col(time)) / F.lit(bucket_seconds)))
+
+
+def session_buckets(
+    bucketed: DataFrame,
+    key: str,
+    time: str,
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
+    with_key_totals: bool = False,
+    first_values: Sequence[str] = (),
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """Per (key, bucket): ``_first``/``_last`` time, ``_prev_last`` (last time
+    of the key's previous active bucket), ``_starts`` (1 when the bucket's
+    first event starts a session) and ``session_id``.  ``first_values``
+    columns are taken from the bucket's first event in (time, ``order``)."""
+    aggs = [F.min(time).alias("_first"), F.max(time).alias("_last")]
+    first_row = F.struct(F.col(time), *[F.col(c) for c in order])
+    aggs += [F.min_by(F.col(c), first_row).alias(f"_first_{c}") for c in first_values]
+    summary = bucketed.groupBy(key, _B).agg(*aggs)
+    by_bucket = Window.partitionBy(key).orderBy(_B)
+    summary = summary.withColumn("_prev_last", F.lag("_last").over(by_bucket))
+    starts = F.when(
+        F.col("_prev_last").isNull()
+        | ((_seconds(F.col("_first")) - _seconds(F.col("_prev_last"))) > F.lit(gap_seconds)),
+        1,
+    ).otherwise(0)
+    summary = summary.withColumn("_starts", starts)
+    running = by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summary = summary.withColumn("session_id", F.sum("_starts").over(running).cast("bigint"))
+    if with_key_totals:
+        summary = summary.withColumn(
+            "session_count", F.sum("_starts").over(Window.partitionBy(key)).cast("bigint")
+        )
+    return summary
+
+
+def _check(gap_seconds: int, bucket_seconds: int | None) -> int:
+    bucket = bucket_seconds or gap_seconds
+    if not 0 < bucket <= gap_seconds:
+        raise ValueError("bucket_seconds must be positive and at most gap_seconds")
+    return bucket
+
+
+def assign_sessions(
+    events: DataFrame,
+    key: str,
+    time: str,
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
+    bucket_seconds: int | None = None,
+) -> DataFrame:
+    """``events`` (rows with a null key or time dropped) plus ``session_id``."""
+    bucket = _check(gap_seconds, bucket_seconds)
+    bucketed = _bucketed(events, key, time, bucket)
+    summary = session_buckets(bucketed, key, time, gap_seconds).select(key, _B, "session_id")
+    return bucketed.join(summary, [key, _B]).select(*events.columns, "session_id")
+
+
 def sequence_events(
     events: DataFrame,
     key: str,
     time: str,
     tiebreak: Sequence[str] = (),
     gap_seconds: int = DEFAULT_GAP_SECONDS,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int | None = None,
     with_key_totals: bool = False,
 ) -> DataFrame:
     """Add ``prev_event_time``, ``time_diff_min``, ``new_session`` and ``session_id``.
@@ -58,66 +119,55 @@ def sequence_events(
     order.  With ``with_key_totals`` the key's number of sessions is added as
     ``session_count``.  Rows with a null key or time are dropped.
     """
-    if bucket_seconds <= 0:
-        raise ValueError("bucket_seconds must be positive")
-    gap = F.lit(gap_seconds)
-    sec = _seconds(F.col(time))
-    df = events.where(F.col(key).isNotNull() & F.col(time).isNotNull()).withColumn(
-        _B, F.floor(sec / F.lit(bucket_seconds))
-    )
+    bucket = _check(gap_seconds, bucket_seconds)
+    bucketed = _bucketed(events, key, time, bucket)
+    summary = session_buckets(bucketed, key, time, gap_seconds, with_key_totals)
+    carry = [key, _B, "_prev_last", "_starts", "session_id"] + (["session_count"] if with_key_totals else [])
 
     in_bucket = Window.partitionBy(key, _B).orderBy(F.col(time), *[F.col(c) for c in tiebreak])
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lag_time = F.lag(time).over(in_bucket)
-    df = df.withColumn("_lag", lag_time)
-    inner_start = F.when(
-        F.col("_lag").isNotNull() & ((sec - _seconds(F.col("_lag"))) > gap), 1
-    ).otherwise(0)
-    df = df.withColumn("_inner_starts", F.sum(inner_start).over(running))
-
-    summary = df.groupBy(key, _B).agg(
-        F.min(time).alias("_first"),
-        F.max(time).alias("_last"),
-        F.max("_inner_starts").alias("_starts_inside"),
-    )
-    by_bucket = Window.partitionBy(key).orderBy(_B)
-    prev_last = F.lag("_last").over(by_bucket)
-    summary = summary.withColumn("_prev_last", prev_last).withColumn(
-        "_first_starts",
-        F.when(
-            F.col("_prev_last").isNull()
-            | ((_seconds(F.col("_first")) - _seconds(F.col("_prev_last"))) > gap),
-            1,
-        ).otherwise(0),
-    )
-    starts = F.col("_first_starts") + F.col("_starts_inside")
-    summary = summary.withColumn(
-        "_before",
-        F.coalesce(
-            F.sum(starts).over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    )
-    carry = [key, _B, "_prev_last", "_first_starts", "_before"]
-    if with_key_totals:
-        summary = summary.withColumn("session_count", F.sum(starts).over(Window.partitionBy(key)).cast("bigint"))
-        carry.append("session_count")
-    out = df.join(summary.select(*carry), on=[key, _B], how="inner")
+    df = bucketed.withColumn("_lag", F.lag(time).over(in_bucket))
+    out = df.join(summary.select(*carry), [key, _B])
 
     is_first = F.col("_lag").isNull()
     prev = F.when(is_first, F.col("_prev_last")).otherwise(F.col("_lag"))
-    new_session = F.when(is_first, F.col("_first_starts")).otherwise(inner_start)
-    session_id = F.col("_before") + F.col("_first_starts") + F.col("_inner_starts")
-    cols = [c for c in events.columns]
     extra = [
         prev.alias("prev_event_time"),
-        ((sec - _seconds(prev)) / F.lit(60.0)).alias("time_diff_min"),
-        new_session.cast("int").alias("new_session"),
-        session_id.cast("bigint").alias("session_id"),
+        ((_seconds(F.col(time)) - _seconds(prev)) / F.lit(60.0)).alias("time_diff_min"),
+        F.when(is_first, F.col("_starts")).otherwise(0).cast("int").alias("new_session"),
+        F.col("session_id"),
     ]
     if with_key_totals:
         extra.append(F.col("session_count"))
-    return out.select(*cols, *extra)
+    return out.select(*events.columns, *extra)
+
+
+def session_starts(
+    events: DataFrame,
+    key: str,
+    time: str,
+    values: Sequence[str],
+    order: Sequence[str] = (),
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
+    bucket_seconds: int | None = None,
+) -> DataFrame:
+    """One row per session: key, ``session_id`` and the ``values`` columns of
+    the session's first event in (time, ``order``) order."""
+    bucket = _check(gap_seconds, bucket_seconds)
+    summary = session_buckets(
+        _bucketed(events, key, time, bucket), key, time, gap_seconds, first_values=values, order=order
+    )
+    return summary.where(F.col("_starts") == 1).select(
+        key, "session_id", *[F.col(f"_first_{c}").alias(c) for c in values]
+    )
+
+
+def key_session_counts(
+    events: DataFrame, key: str, time: str, gap_seconds: int = DEFAULT_GAP_SECONDS, bucket_seconds: int | None = None
+) -> DataFrame:
+    """Number of sessions per key."""
+    bucket = _check(gap_seconds, bucket_seconds)
+    summary = session_buckets(_bucketed(events, key, time, bucket), key, time, gap_seconds)
+    return summary.groupBy(key).agg(F.sum("_starts").cast("bigint").alias("session_count"))
 
 
 def session_metrics(
@@ -181,17 +231,20 @@ def format_session_times(sessions: DataFrame) -> DataFrame:
     )
 
 
-def user_activity(sequenced: DataFrame, key: str, time: str, kind: str = "event_type") -> DataFrame:
-    """One summary row per key over its sequenced events: ``session_count``,
-    ``first_event_time``, ``last_event_time``, ``total_events``,
-    ``unique_event_types`` and ``span_sec``."""
-    out = sequenced.groupBy(key).agg(
-        F.sum("new_session").cast("bigint").alias("session_count"),
+def user_activity(
+    events: DataFrame, key: str, time: str, kind: str = "event_type", gap_seconds: int = DEFAULT_GAP_SECONDS
+) -> DataFrame:
+    """One summary row per key: ``session_count``, ``first_event_time``,
+    ``last_event_time``, ``total_events``, ``unique_event_types`` and
+    ``span_sec``.  Both sides of the final join hold one row per key."""
+    valid = events.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+    per_key = valid.groupBy(key).agg(
         F.min(time).alias("first_event_time"),
         F.max(time).alias("last_event_time"),
         F.count(F.lit(1)).alias("total_events"),
         F.count_distinct(F.col(kind)).alias("unique_event_types"),
     )
+    out = per_key.join(key_session_counts(valid, key, time, gap_seconds), key)
     return out.withColumn(
         "span_sec",
         (_seconds(F.col("last_event_time")) - _seconds(F.col("first_event_time"))).cast("bigint"),

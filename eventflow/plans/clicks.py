@@ -21,9 +21,9 @@ KEY, TIME, KIND = "user_id", "event_time", "event_type"
 CLICK = "click"
 
 
-def click_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def click_log(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables_dir, "web_events")
+    return read_table(spark, tables_dir, "web_events", spread=spread)
 
 
 def clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,15 +93,21 @@ def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def valid_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable click-log rows with ``event_time`` parsed to a UTC timestamp."""
-    return valid_events(click_log(spark, tables_dir), KEY, TIME)
+    return valid_events(click_log(spark, tables_dir, spread=True), KEY, TIME)
 
 
 def sequenced(spark: SparkSession, tables_dir: str, with_key_totals: bool = False) -> DataFrame:
+    """Usable events with previous time, gap, session start flag and session number."""
     return S.sequence_events(
         valid_clicks(spark, tables_dir), KEY, TIME, tiebreak=("event_id",), with_key_totals=with_key_totals
     )
 
 
+def with_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable events with their session number (no per-event ordering needed)."""
+    return S.assign_sessions(valid_clicks(spark, tables_dir), KEY, TIME)
+
+
 def event_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each usable event with its user's previous event time and the gap in minutes."""
     return sequenced(spark, tables_dir).select(
@@ -118,7 +124,7 @@ def sessionize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_metrics(spark: SparkSession, tables_dir: str, bounce_rule: str = "single_type") -> DataFrame:
     """One row per user session: bounds, events, distinct types, duration, bounce."""
-    return S.session_metrics(sequenced(spark, tables_dir), KEY, TIME, KIND, bounce_rule).select(
+    return S.session_metrics(with_sessions(spark, tables_dir), KEY, TIME, KIND, bounce_rule).select(
         KEY, "session_id", "session_start", "session_end", "total_events",
         "unique_event_types", "session_duration_sec", "is_bounce",
     )
@@ -138,7 +144,7 @@ def user_session_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per user: sessions, first and last time, span, events, types."""
-    return S.user_activity(sequenced(spark, tables_dir), KEY, TIME, KIND).select(
+    return S.user_activity(valid_clicks(spark, tables_dir), KEY, TIME, KIND).select(
         KEY, "session_count", "first_event_time", "last_event_time",
         "total_events", "unique_event_types", "span_sec",
     )
@@ -179,7 +185,9 @@ def daily_session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_entry_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.entry_types(sequenced(spark, tables_dir), KIND)
+    """Sessions per type of their first event, and each type's share."""
+    starts = S.session_starts(valid_clicks(spark, tables_dir), KEY, TIME, [KIND], order=["event_id"])
+    return reports.entry_types(starts.withColumn("new_session", F.lit(1)), KIND)
 
 
 def user_behavior_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,12 +197,12 @@ def user_behavior_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conversion_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per session date, the share of sessions holding a purchase."""
     purchase = F.max(F.when(F.col(KIND) == "purchase", 1).otherwise(0)).alias("converted")
-    sessions = S.session_metrics(sequenced(spark, tables_dir), KEY, TIME, KIND, extra_aggs=[purchase])
+    sessions = S.session_metrics(with_sessions(spark, tables_dir), KEY, TIME, KIND, extra_aggs=[purchase])
     return reports.conversion_daily(sessions)
 
 
 def funnel_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.funnel(sequenced(spark, tables_dir), KEY, TIME, KIND)
+    return reports.funnel(with_sessions(spark, tables_dir), KEY, TIME, KIND)
 
 
 def daily_active_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,16 +57,28 @@ class Run:
         return f"{self.root}/checkpoints/{name}"
 
 
+def files_per_batch(spark: SparkSession) -> int:
+    """Replay files per micro-batch: one per core, so each batch decodes in parallel."""
+    return spark.sparkContext.defaultParallelism
+
+
 def new_run(spark: SparkSession, tables_dir: str, name: str, chunks: int = REPLAY_CHUNKS) -> Run:
     """A fresh run folder holding the topic dump as replay files."""
     use_utc(spark)
     run = Run(run_dir(spark, name))
-    replay_topic(read_table(spark, tables_dir, "event_messages"), run.topic, chunks)
+    replay(spark, tables_dir, run, 0, chunks - 1, chunks)
     return run
 
 
+def replay(spark: SparkSession, tables_dir: str, run: Run, first: int, last: int, chunks: int = REPLAY_CHUNKS) -> None:
+    """Write replay slices ``first`` to ``last`` of the topic dump into the run's topic folder."""
+    dump = read_table(spark, tables_dir, "event_messages")
+    replay_topic(dump, run.topic, chunks, first, last, files_per_chunk=files_per_batch(spark))
+
+
 def decoded_stream(spark: SparkSession, run: Run) -> DataFrame:
-    return decode_messages(file_topic_stream(spark, run.topic, max_files_per_trigger=1))
+    stream = file_topic_stream(spark, run.topic, max_files_per_trigger=files_per_batch(spark))
+    return decode_messages(stream)
 
 
 def run_archive(spark: SparkSession, run: Run) -> None:

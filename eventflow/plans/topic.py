@@ -18,8 +18,10 @@ from eventflow.sources.tables import read_table
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic dump, spread over the cluster when stored as one row group
+    (decoding JSON is the costly step of every job here)."""
     use_utc(spark)
-    return read_table(spark, tables_dir, "event_messages")
+    return read_table(spark, tables_dir, "event_messages", spread=True)
 
 
 def minute_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,7 +88,7 @@ def minute_unique_users_approx(spark: SparkSession, tables_dir: str) -> DataFram
 def sessions_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Device sessions (30-minute gap) over the decoded stream events, in batch."""
     events = decode_events(spark, tables_dir)
-    seq = S.sequence_events(events, "user_id", "event_time", tiebreak=("partition", "offset"))
+    seq = S.assign_sessions(events, "user_id", "event_time")
     value = F.sum(F.col("value").cast("bigint")).alias("total_value")
     out = S.session_metrics(seq, "user_id", "event_time", "event_type", extra_aggs=[value])
     return out.select(

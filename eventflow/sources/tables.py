@@ -78,6 +78,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``tables_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read table ``name`` under ``tables_dir`` with its declared schema.
+
+    With ``spread``, a scan that yields fewer tasks than the cluster's default
+    parallelism (a table stored as one file with one row group) is spread
+    round-robin over that many tasks, so costly per-row work that follows
+    (JSON decoding, time parsing) is not left to a single task.  A large
+    table already scans in at least that many tasks and is left alone.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    if spread:
+        df = spread_narrow(df)
+    return df
+
+
+def spread_narrow(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the default parallelism when it has fewer partitions."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -17,9 +17,9 @@ def frame(spark, rows):
     return spark.createDataFrame(rows, "event_id long, user_id string, event_type string, event_time string")
 
 
-def metrics(spark, rows, bucket_seconds=3600):
+def metrics(spark, rows, bucket_seconds=None):
     valid = valid_events(frame(spark, rows))
-    seq = S.sequence_events(valid, "user_id", "event_time", ("event_id",), bucket_seconds=bucket_seconds)
+    seq = S.assign_sessions(valid, "user_id", "event_time", bucket_seconds=bucket_seconds)
     out = S.session_metrics(seq, "user_id", "event_time", "event_type")
     return sorted(
         (r["user_id"], r["session_id"], r["total_events"], r["unique_event_types"], r["session_duration_sec"], r["is_bounce"])
@@ -62,13 +62,39 @@ def test_gap_edges_ties_and_midnight(spark):
     ]
 
 
+def brute_force_sessions(rows, gap=1800):
+    """Sessions by one ordered pass per user, for comparison."""
+    by_user = {}
+    for event_id, user, kind, text in rows:
+        by_user.setdefault(user, []).append((dt.datetime.fromisoformat(text), event_id, kind))
+    out = []
+    for user, events in by_user.items():
+        events.sort(key=lambda e: (e[0], e[1]))
+        sessions = []
+        for e in events:
+            if not sessions or (e[0] - sessions[-1][-1][0]).total_seconds() > gap:
+                sessions.append([])
+            sessions[-1].append(e)
+        for n, sess in enumerate(sessions, start=1):
+            kinds = {k for _, _, k in sess if k is not None}
+            span = int((sess[-1][0] - sess[0][0]).total_seconds())
+            out.append((user, n, len(sess), len(kinds), span, 1 if len(kinds) == 1 else 0))
+    return sorted(out)
+
+
 def test_bucket_size_does_not_change_sessions(spark):
-    rows = [(i, "hot", "view", f"2024-01-01 {h:02d}:{m:02d}:00") for i, (h, m) in enumerate(
-        [(h, m) for h in range(0, 24) for m in (0, 20, 40)] + [(5, 59)])]
-    rows += [(1000, "hot", "view", "2024-01-02 12:00:00")]
-    reference = metrics(spark, rows, bucket_seconds=10 ** 9)
-    for size in (60, 600, 3600, 86400):
-        assert metrics(spark, rows, bucket_seconds=size) == reference
+    import random
+
+    rng = random.Random(5)
+    rows = []
+    for i in range(400):
+        user = "hot" if i % 3 else f"u{i % 7}"
+        t = dt.datetime(2024, 1, 1) + dt.timedelta(seconds=rng.choice([0, 1799, 1800, 1801, 3600, 7200]) * rng.randint(0, 30))
+        rows.append((i, user, rng.choice(["view", "click", None]), t.strftime("%Y-%m-%d %H:%M:%S")))
+    rows.append(rows[10])  # a repeated row
+    expected = brute_force_sessions(rows)
+    for size in (1, 60, 600, 1799, 1800):
+        assert metrics(spark, rows, bucket_seconds=size) == expected
 
 
 def test_validation_reasons(spark):
