@@ -25,7 +25,7 @@ from eventflow.sources.topic import file_topic_stream, replay_topic
 from eventflow.streaming import archive as A
 from eventflow.streaming import totals as TT
 from eventflow.streaming.sessions import streaming_sessions as session_stream
-from eventflow.streaming.supervise import await_all
+from eventflow.streaming.supervise import await_all, start_with_partitions
 
 REPLAY_CHUNKS = 10
 REPLAY = {"availableNow": True}
@@ -126,7 +126,10 @@ def archive_compaction_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_totals(spark: SparkSession, run: Run, serving: jdbc.Upsert | None = None) -> None:
     totals = TT.streaming_totals(decoded_stream(spark, run))
-    q = TT.start_totals(totals, TT.TotalsSink(run.changelog, serving), run.checkpoint("totals"), trigger=REPLAY)
+    q = TT.start_totals(
+        totals, TT.TotalsSink(run.changelog, serving), run.checkpoint("totals"), trigger=REPLAY,
+        state_partitions=files_per_batch(spark),
+    )
     await_all(spark, [q])
 
 
@@ -160,7 +163,8 @@ def stream_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = decoded_stream(spark, run)
     archive_q = A.start_archive(decoded, run.archive, run.checkpoint("archive"), trigger=REPLAY)
     totals_q = TT.start_totals(
-        TT.streaming_totals(decoded), TT.TotalsSink(run.changelog, serving), run.checkpoint("totals"), trigger=REPLAY
+        TT.streaming_totals(decoded), TT.TotalsSink(run.changelog, serving), run.checkpoint("totals"), trigger=REPLAY,
+        state_partitions=files_per_batch(spark),
     )
     await_all(spark, [archive_q, totals_q])
     archived = (
@@ -199,13 +203,13 @@ def streaming_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Device sessions (30-minute gap) emitted by the stream as they close."""
     run = new_run(spark, tables_dir, "sessions")
     out = f"{run.root}/sessions"
-    q = (
+    writer = (
         session_stream(decoded_stream(spark, run))
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", run.checkpoint("sessions"))
         .trigger(**REPLAY)
-        .start(out)
     )
+    q = start_with_partitions(spark, files_per_batch(spark), lambda: writer.start(out))
     await_all(spark, [q])
     return spark.read.parquet(out)
