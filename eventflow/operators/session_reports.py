@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventflow.config import shared_dir
+
 
 # Hour buckets over which a funnel's per-session times are spread for joins.
 FUNNEL_BUCKET_SECONDS = 3600
@@ -121,10 +123,14 @@ def funnel(
     """
     sid = "session_id"
     bucket = F.floor(F.unix_seconds(F.col(time)) / F.lit(bucket_seconds))
+    # Every step reads these events; checkpoint them once to the shared
+    # folder so the sessionization behind them is not re-run per step.
+    shared_dir(sequenced.sparkSession)
     ev = (
         sequenced.where(F.col(kind).isin(*steps))
         .select(key, sid, time, kind)
         .withColumn("_bucket", bucket)
+        .checkpoint(eager=True)
     )
     last = ev.groupBy(key, sid).agg(F.max(time).alias("_last"))
     reached = ev.where(F.col(kind) == steps[0]).groupBy(key, sid).agg(F.min(time).alias("_reached"))
