@@ -39,3 +39,11 @@ def valid_events(raw: DataFrame, key: str = "user_id", time: str = "event_time")
     """Usable rows, with ``time`` replaced by its parsed UTC timestamp."""
     parsed = parse_click_time(F.col(time))
     return raw.where(F.col(key).isNotNull() & parsed.isNotNull()).withColumn(time, parsed)
+
+
+def quarantine_split(raw: DataFrame, quarantine_path: str, key: str = "user_id", time: str = "event_time") -> DataFrame:
+    """Write the rejected rows of ``raw`` (with ``reason``) to ``quarantine_path``
+    as Parquet and return the usable rows, columns unchanged."""
+    rejected_rows(raw, key, time).write.mode("append").parquet(quarantine_path)
+    marked = with_reject_reason(raw, key, time)
+    return marked.where(F.col("reason").isNull()).select(*raw.columns)

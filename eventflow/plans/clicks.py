@@ -10,14 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from eventflow.config import use_utc
+from eventflow.config import run_dir, use_utc
 from eventflow.operators import session_reports as reports
 from eventflow.operators import sessions as S
-from eventflow.operators.validate import rejected_rows, valid_events
-from eventflow.sources.tables import read_table
+from eventflow.operators.validate import quarantine_split, valid_events
+from eventflow.sources.tables import WEB_EVENTS_SCHEMA, read_table
 
 KEY, TIME, KIND = "user_id", "event_time", "event_type"
+QUARANTINE_SCHEMA = T.StructType(WEB_EVENTS_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 CLICK = "click"
 
 
@@ -86,9 +88,15 @@ def partition_profile(spark: SparkSession, tables_dir: str, partitions: int = 4)
     )
 
 
-def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows sessionization cannot use, unchanged, with the first failing reason."""
-    return rejected_rows(click_log(spark, tables_dir), KEY, TIME)
+def quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows sessionization cannot use, unchanged, with the first failing reason.
+
+    The rows are written to a quarantine table (``quarantine/`` under
+    ``out_dir``, by default a new run folder) and read back from it; the
+    usable rows pass on unchanged to sessionization."""
+    out = out_dir or run_dir(spark, "quarantine")
+    quarantine_split(click_log(spark, tables_dir), f"{out}/quarantine", KEY, TIME)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out}/quarantine")
 
 
 def valid_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -210,6 +210,9 @@ def streaming_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
         .option("checkpointLocation", run.checkpoint("sessions"))
         .trigger(**REPLAY)
     )
+    # Merge a device's session windows inside each task before the shuffle,
+    # so a busy device does not send every event to one state partition.
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     q = start_with_partitions(spark, files_per_batch(spark), lambda: writer.start(out))
     await_all(spark, [q])
     return spark.read.parquet(out)
