@@ -198,3 +198,32 @@ def duration_quantiles(sessions: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.col("_q")[1].cast("bigint").alias("p90"),
         F.col("_q")[2].cast("bigint").alias("p99"),
     )
+
+
+# Session length bands for the dashboard histogram: label and upper bound in
+# seconds (exclusive); the last band is open.
+DURATION_BANDS = (
+    ("0s", 1),
+    ("under_1m", 60),
+    ("1m_10m", 600),
+    ("10m_30m", 1800),
+    ("over_30m", None),
+)
+
+
+def duration_histogram(sessions: DataFrame) -> DataFrame:
+    """Sessions per duration band and session date, with each band's share of the day."""
+    band = None
+    for label, upper in DURATION_BANDS:
+        if upper is None:
+            band = band.otherwise(F.lit(label))
+        elif band is None:
+            band = F.when(F.col("session_duration_sec") < upper, F.lit(label))
+        else:
+            band = band.when(F.col("session_duration_sec") < upper, F.lit(label))
+    counts = sessions.groupBy(F.to_date("session_start").alias("session_date"), band.alias("band")).agg(
+        F.count(F.lit(1)).alias("sessions")
+    )
+    # At most five bands per date, so the per-date total is a small window.
+    day_total = F.sum("sessions").over(Window.partitionBy("session_date"))
+    return counts.withColumn("share", F.col("sessions") / day_total)

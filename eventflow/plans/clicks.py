@@ -228,3 +228,8 @@ def churn_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "user_outcomes")
     rows = churn_features(user_behavior_features(spark, tables_dir), labels, KEY)
     return cross_fitted_scores(rows, KEY)
+
+
+def session_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions per duration band and session date, for the dashboard."""
+    return reports.duration_histogram(session_metrics(spark, tables_dir))

@@ -182,3 +182,18 @@ DAILY_EVENTS_EXACT_SQL = "WITH " + _VALID + """
 SELECT CAST(event_time AS DATE) AS event_date, count(DISTINCT user_id) AS users, count(*) AS events
 FROM valid GROUP BY 1
 """
+
+SESSION_LENGTH_HISTOGRAM_SQL = "WITH " + _SESSIONS + """,
+banded AS (
+    SELECT CAST(session_start AS DATE) AS session_date,
+           CASE WHEN session_duration_sec < 1 THEN '0s'
+                WHEN session_duration_sec < 60 THEN 'under_1m'
+                WHEN session_duration_sec < 600 THEN '1m_10m'
+                WHEN session_duration_sec < 1800 THEN '10m_30m'
+                ELSE 'over_30m' END AS band
+    FROM sessions
+)
+SELECT session_date, band, count(*) AS sessions,
+       count(*) / sum(count(*)) OVER (PARTITION BY session_date) AS share
+FROM banded GROUP BY session_date, band
+"""

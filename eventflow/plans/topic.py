@@ -116,3 +116,15 @@ def history_bounce_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     use_utc(spark)
     return report(read_table(spark, tables_dir, "session_history"))
+
+
+def hourly_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct devices and events per UTC hour of the decoded topic.
+
+    A reference for the per-minute sketches and a capacity figure for the
+    serving table."""
+    events = decode_events(spark, tables_dir)
+    return events.groupBy(F.date_trunc("hour", "event_time").alias("hour_start")).agg(
+        F.count_distinct("user_id").alias("devices"),
+        F.count(F.lit(1)).alias("events"),
+    )

@@ -168,3 +168,8 @@ SELECT session_date, count(*) AS sessions, count(*) FILTER (WHERE is_bounce = 1)
        avg(session_duration_sec) AS avg_duration_sec
 FROM session_history GROUP BY session_date
 """
+
+HOURLY_ACTIVE_DEVICES_SQL = "WITH " + _CHECKED + """
+SELECT date_trunc('hour', event_time) AS hour_start, count(DISTINCT user_id) AS devices, count(*) AS events
+FROM decoded GROUP BY 1
+"""

@@ -168,14 +168,15 @@ def merge_sql(
     stamp_cols = [c for c in (created, updated) if c]
     if dialect == "derby":
         match = _key_match(dialect, keys, string_keys)
-        sets = [f"{c} = (SELECT s.{c} FROM {staging} s WHERE {match})" for c in values]
+        # MAX and DISTINCT tolerate a row staged twice by a retried writer task.
+        sets = [f"{c} = (SELECT MAX(s.{c}) FROM {staging} s WHERE {match})" for c in values]
         if updated:
             sets.append(f"{updated} = CURRENT_TIMESTAMP")
         update = f"UPDATE {table} t SET {', '.join(sets)} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {match})"
         select = ", ".join([f"s.{c}" for c in insert_cols] + ["CURRENT_TIMESTAMP"] * len(stamp_cols))
         insert = (
             f"INSERT INTO {table} ({', '.join(insert_cols + stamp_cols)}) "
-            f"SELECT {select} FROM {staging} s WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {match})"
+            f"SELECT DISTINCT {select} FROM {staging} s WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {match})"
         )
         return [update, insert]
     if dialect == "mysql":

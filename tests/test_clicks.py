@@ -31,6 +31,7 @@ CASES = [
     (C.user_behavior_features, Q.USER_BEHAVIOR_FEATURES_SQL),
     (C.conversion_rate_daily, Q.CONVERSION_RATE_DAILY_SQL),
     (C.funnel_conversion, Q.FUNNEL_CONVERSION_SQL),
+    (C.session_length_histogram, Q.SESSION_LENGTH_HISTOGRAM_SQL),
 ]
 
 

@@ -24,6 +24,7 @@ CASES = [
     (P.hourly_totals_rollup, Q.HOURLY_TOTALS_ROLLUP_SQL),
     (P.top_devices_daily, Q.TOP_DEVICES_DAILY_SQL),
     (P.history_bounce_daily, Q.HISTORY_BOUNCE_DAILY_SQL),
+    (P.hourly_active_devices, Q.HOURLY_ACTIVE_DEVICES_SQL),
 ]
 
 
