@@ -54,3 +54,33 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def s3a_settings(environ: dict | None = None) -> dict:
+    """Hadoop S3A settings for reading and writing ``s3a://`` paths.
+
+    Credentials and region come from the standard AWS environment variables
+    (``AWS_ACCESS_KEY_ID``, ``AWS_SECRET_ACCESS_KEY``, optional
+    ``AWS_SESSION_TOKEN``, ``AWS_REGION``); settings whose variable is unset
+    are left out, so the S3A default credential chain applies.  Pass the
+    result to ``SparkSession.builder.config(map=...)``; the hadoop-aws
+    package must be on the classpath.
+    """
+    import os
+
+    env = os.environ if environ is None else environ
+    out = {"spark.hadoop.fs.s3a.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem"}
+    pairs = {
+        "AWS_ACCESS_KEY_ID": "spark.hadoop.fs.s3a.access.key",
+        "AWS_SECRET_ACCESS_KEY": "spark.hadoop.fs.s3a.secret.key",
+        "AWS_SESSION_TOKEN": "spark.hadoop.fs.s3a.session.token",
+        "AWS_REGION": "spark.hadoop.fs.s3a.endpoint.region",
+    }
+    for var, key in pairs.items():
+        if env.get(var):
+            out[key] = env[var]
+    if env.get("AWS_SESSION_TOKEN"):
+        out["spark.hadoop.fs.s3a.aws.credentials.provider"] = (
+            "org.apache.hadoop.fs.s3a.TemporaryAWSCredentialsProvider"
+        )
+    return out
