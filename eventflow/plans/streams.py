@@ -27,7 +27,7 @@ from eventflow.streaming import totals as TT
 from eventflow.streaming.sessions import streaming_sessions as session_stream
 from eventflow.streaming.supervise import await_all, start_with_partitions
 
-REPLAY_CHUNKS = 10
+REPLAY_CHUNKS = 6
 REPLAY = {"availableNow": True}
 
 
