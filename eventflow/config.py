@@ -9,12 +9,12 @@ from pyspark.sql import SparkSession
 
 # Settings every eventflow job relies on.  Times are read, bucketed and
 # formatted in UTC; AQE re-plans shuffles and splits skewed join partitions.
+# Partition overwrites are requested per write, not for the whole session.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
