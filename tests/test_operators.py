@@ -149,3 +149,29 @@ def test_payload_reasons(spark):
     second = ok[list(cases)[1]]
     assert second["event_type"] == "p​y " and second["value"] == -2
     assert second["event_time"] == dt.datetime(2024, 3, 1, 6, 0)
+
+
+def test_salted_top_k_matches_brute_force(spark):
+    import random
+
+    from eventflow.operators.serving import top_k_per_group
+
+    rng = random.Random(11)
+    rows = [(f"g{i % 3}", i, rng.randint(0, 40)) for i in range(3000)]  # many ties on value
+    df = spark.createDataFrame(rows, "g string, item long, v long")
+    got = top_k_per_group(df, ["g"], [F.col("v").desc(), F.col("item").asc()], 3, salt_column="item", salt_buckets=16)
+    got = sorted((r["g"], r["rank"], r["item"]) for r in got.collect())
+    expected = []
+    for g in ("g0", "g1", "g2"):
+        ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:3]
+        expected += [(g, n, r[1]) for n, r in enumerate(ranked, start=1)]
+    assert got == sorted(expected)
+
+
+def test_spread_leaves_parallel_scans_alone(spark, tmp_path):
+    from eventflow.sources.tables import spread_narrow
+
+    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism + 3)
+    assert spread_narrow(wide).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism + 3
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert spread_narrow(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
