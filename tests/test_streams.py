@@ -105,3 +105,23 @@ def test_streaming_sessions_cover_valid_events(spark, tables):
     emitted = sessions.groupBy().sum("total_events").collect()[0][0] or 0
     assert 0 < emitted <= total
     assert sessions.where("session_end < session_start").count() == 0
+
+
+def test_one_failing_query_stops_both(spark, tiny_dir):
+    from eventflow.streaming import archive, totals
+    from eventflow.streaming.supervise import await_all
+
+    run = S.new_run(spark, tiny_dir, "fail-both")
+    decoded = S.decoded_stream(spark, run)
+
+    def broken_sink(batch, batch_id):
+        # A sink that fails on purpose, for this test.
+        raise RuntimeError("sink unavailable")
+
+    # The archive runs on a processing-time trigger, so it would keep running
+    # unless the supervisor stops it.
+    archive_q = archive.start_archive(decoded, run.archive, run.checkpoint("archive"), trigger={"processingTime": "1 second"})
+    totals_q = totals.start_totals(totals.streaming_totals(decoded), broken_sink, run.checkpoint("totals"), trigger=S.REPLAY)
+    with pytest.raises(Exception):
+        await_all(spark, [archive_q, totals_q], timeout_s=300)
+    assert not archive_q.isActive and not totals_q.isActive
