@@ -24,7 +24,7 @@ FEATURES = [
     "log_avg_duration",
     "bounce_rate",
     "active_days",
-    "recency_days",
+    "last_seen_days",
     "tenure_days",
 ]
 
@@ -32,11 +32,13 @@ FEATURES = [
 def churn_features(features: DataFrame, labels: DataFrame, key: str = "user_id") -> DataFrame:
     """Join per-user behaviour features to known labels and derive model inputs.
 
-    Recency and tenure are measured against each label's ``label_date``."""
-    known = labels.where(F.col("churned").isNotNull()).select(key, "churned", "label_date")
+    Every input comes from the click log; labels contribute only the target.
+    Recency enters as the day of the last session (standardized before
+    fitting, so its origin does not matter) and tenure as days between the
+    first and the last session."""
+    known = labels.where(F.col("churned").isNotNull()).select(key, "churned")
     joined = features.join(known, key, "inner")
     day = F.lit(86400.0)
-    label_time = F.col("label_date").cast("timestamp")
     return joined.select(
         key,
         F.col("churned").cast("double").alias("label"),
@@ -46,7 +48,7 @@ def churn_features(features: DataFrame, labels: DataFrame, key: str = "user_id")
         F.log1p("avg_duration_sec").alias("log_avg_duration"),
         F.col("bounce_rate").cast("double").alias("bounce_rate"),
         F.col("active_days").cast("double").alias("active_days"),
-        ((F.unix_seconds(label_time) - F.unix_seconds("last_seen")) / day).alias("recency_days"),
+        (F.unix_seconds("last_seen") / day).alias("last_seen_days"),
         ((F.unix_seconds("last_seen") - F.unix_seconds("first_seen")) / day).alias("tenure_days"),
     )
 
