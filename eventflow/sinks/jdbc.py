@@ -65,9 +65,20 @@ def derby_database(path: str) -> Database:
     return Database(url=f"jdbc:derby:{path};create=true", dialect="derby")
 
 
+def _derby_log_beside(jvm, url: str) -> None:
+    """Have embedded Derby write its log next to the database, not into the
+    working directory (only before Derby first starts in this JVM)."""
+    system = jvm.java.lang.System
+    if system.getProperty("derby.stream.error.file") is None:
+        folder = url[len("jdbc:derby:"):].split(";")[0].rsplit("/", 1)[0]
+        system.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+
+
 def execute(spark: SparkSession, db: Database, statements: Sequence[str]) -> None:
     """Run SQL statements in one transaction on a connection opened by the Spark driver."""
     jvm = spark.sparkContext._jvm
+    if db.dialect == "derby":
+        _derby_log_beside(jvm, db.url)
     props = jvm.java.util.Properties()
     for key, value in db.props().items():
         if key != "driver":
