@@ -125,3 +125,14 @@ def test_one_failing_query_stops_both(spark, tiny_dir):
     with pytest.raises(Exception):
         await_all(spark, [archive_q, totals_q], timeout_s=300)
     assert not archive_q.isActive and not totals_q.isActive
+
+
+def test_reconcile_accounts_for_every_batch_event(spark, tables):
+    rows = S.stream_vs_batch_reconcile(spark, tables).collect()
+    bound = bounds(tables)
+    assert len(rows) == len(bound)
+    for r in rows:
+        all_v, all_n, kept_v, kept_n = bound[(_norm(r["window_start"]), r["user_id"], r["event_type"])]
+        assert r["batch_events"] == all_n and r["batch_total_value"] == all_v
+        # what the watermark dropped is at most the late events of the key
+        assert 0 <= r["dropped_events"] <= all_n - kept_n
