@@ -182,7 +182,11 @@ def stream_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_vs_batch_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per window key of the batch totals: batch and served totals, and what
-    the watermark dropped (batch minus served events)."""
+    the watermark dropped (batch minus served events).
+
+    Served values come from the serving table after the stream, which starts
+    from ``minute_totals``: a key whose events the stream dropped entirely
+    keeps the row it had before, or is absent (served columns null)."""
     served = stream_window_upsert(spark, tables_dir)
     batch = P.window_totals(spark, tables_dir)
     s = served.select(
