@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm import bpe
+from eventflow.config import run_dir
+from eventflow.llm import bpe, token_files
 from eventflow.llm.common import documents, tokenizer_file
 
 
@@ -19,3 +20,12 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"),
     )
+
+
+def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every document's token ids to files with keyed access, read them back and digest each document."""
+    path = run_dir(spark, "token-files")
+    token_files.write(documents(spark, tables_dir), path, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return token_files.read(spark, path).select(
+        F.col("key").alias("doc_id"), "start", F.col("n_ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"),
+    )
