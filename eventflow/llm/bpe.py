@@ -1,8 +1,7 @@
 """Byte-pair encoding and decoding of texts.
 
 A text is split into words by the vocabulary's pattern, and words never share
-a token.  The new words of a batch go into a trie, which is walked depth
-first.  Each node keeps one state: the last token of the encoding of the
+a token.  The new words of a batch form a trie, which is walked depth first.  Each node keeps one state: the last token of the encoding of the
 prefix it stands for.  That token is the only one that ends there and may
 follow the encoding of what precedes it, so a node needs no more than the
 states above it, and prefixes that many words share are encoded once.
@@ -34,8 +33,7 @@ SPLIT = (
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 UNIT = f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"
 #: Units whose encodings a worker keeps; beyond it, it starts anew.
-KEPT_UNITS = 1_000_000
-_END = -1
+KEPT_UNITS = 500_000
 
 
 def byte_characters() -> list[str]:
@@ -67,11 +65,13 @@ class ByteBpe:
             self.last_parts[token] = [*self.last_parts[b][:-1], (b, rank), (token, math.inf)]
             self.first_parts[token] = [*self.first_parts[a][:-1], (a, rank), (token, math.inf)]
         # By last two bytes: the lengths of the tokens that may end there, longest first.
-        found: dict[bytes, set[int]] = {}
-        for token in self.ids:
+        self.ids_by_text = {t.decode("latin-1"): i for t, i in self.ids.items()}
+        self.sizes = {i: len(t) for i, t in self.tokens.items()}
+        found: dict[str, set[int]] = {}
+        for token in self.ids_by_text:
             found.setdefault(token[-2:], {1}).add(len(token))
         self.lengths = {end: sorted(n, reverse=True) for end, n in found.items()}
-        self.follows = functools.lru_cache(1_000_000)(self._follows)
+        self.follows = functools.lru_cache(300_000)(self._follows)
         self.units: dict[str, bytes] = {}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         self.find_words = regex.compile(SPLIT).findall
@@ -93,39 +93,40 @@ class ByteBpe:
                 j += 1
 
     def encode_words(self, words: set[str]) -> dict[str, bytes]:
-        """The encodings of ``words``, by one walk through their trie."""
-        root: dict = {}
-        for word in words:
-            node = root
-            for b in word.encode():
-                node = node.setdefault(b, {})
-            node[_END] = word
-        out, path, last = {}, bytearray(), [-1]
-        ids, follows, tokens, lengths = self.ids, self.follows, self.tokens, self.lengths
-        todo = [(0, b, node) for b, node in root.items()]
-        while todo:
-            depth, b, node = todo.pop()
-            del path[depth:], last[depth + 1:]
-            path.append(b)
-            depth += 1
-            for n in lengths.get(bytes(path[-2:]), (1,)):
-                if n > depth:
-                    continue
-                token = ids.get(bytes(path[depth - n:]))
-                if token is not None and (n == depth or follows(last[depth - n], token)):
-                    last.append(token)
-                    break
-            for c, below in node.items():
-                if c != _END:
-                    todo.append((depth, c, below))
-                    continue
-                found, at = [], depth
-                while at:
-                    found.append(last[at])
-                    at -= len(tokens[last[at]])
-                out[below] = array("i", found[::-1]).tobytes()
+        """The encodings of ``words``, by one walk through their trie.
+
+        In sorted order the words are the trie's ends in the order of a
+        depth-first walk: each word goes back to where it leaves the word
+        before it, and ``last`` holds the states from the root down to there.
+        """
+        texts = sorted((w.encode().decode("latin-1"), w) for w in words)
+        out, before, last = {}, "", [-1]
+        ids, follows, sizes, lengths = self.ids_by_text, self.follows, self.sizes, self.lengths
+        for text, word in texts:
+            shared, most = 0, min(len(before), len(text))
+            while shared < most and before[shared] == text[shared]:
+                shared += 1
+            del last[shared + 1:]
+            for depth in range(shared + 1, len(text) + 1):
+                for n in lengths.get(text[max(depth - 2, 0):depth], (1,)):
+                    if n <= depth:
+                        token = ids.get(text[depth - n:depth])
+                        if token is not None and (n == depth or follows(last[depth - n], token)):
+                            last.append(token)
+                            break
+            found, at = [], len(text)
+            while at:
+                found.append(last[at])
+                at -= sizes[last[at]]
+            found.reverse()
+            out[word] = array("i", found).tobytes()
+            before = text
         return out
 
+    def _words(self, unit: str) -> list[str]:
+        """``find_words``, with a short way for a single word of letters."""
+        return [unit] if (unit[1:] if unit[0] == " " else unit).isalpha() else self.find_words(unit)
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text as 32-bit integers in a row; none for a null."""
         split = []
@@ -138,7 +139,7 @@ class ByteBpe:
         if len(self.units) > KEPT_UNITS:
             self.units.clear()
         self.units |= {s: array("i", [i]).tobytes() for s, i in self.special.items()}
-        new = {u: self.find_words(u) for u in set().union(*split).difference(self.units)}
+        new = {u: self._words(u) for u in set().union(*split).difference(self.units)}
         words = self.encode_words(set().union(*new.values()))
         self.units |= {u: b"".join([words[w] for w in found]) for u, found in new.items()}
         return [b"".join(map(self.units.__getitem__, units)) for units in split]
@@ -161,18 +162,14 @@ def encode(text: Column, path: str) -> Column:
     """Token ids (array<int>) of ``text`` by the byte-level vocabulary file ``path``.
 
     The file's special tokens are recognised in texts.  A null or empty text
-    gives an empty array.  The column is marked as not deterministic, though it
-    is, so that Spark computes it once where several columns use it.
+    gives an empty array.
     """
 
     @F.arrow_udf("array<int>")
     def run(column: pa.Array) -> pa.Array:
-        bpe, texts, out = vocabulary(path), column.to_pylist(), []
-        for at in range(0, len(texts), AT_ONCE):
-            out += bpe.encode(texts[at:at + AT_ONCE])
-        return list_array(np.frombuffer(b"".join(out), np.int32), [len(x) // 4 for x in out])
+        return _ids(_encoded(column, path))
 
-    return run.asNondeterministic()(text)
+    return run(text)
 
 
 def decode(ids: Column, path: str) -> Column:
@@ -187,3 +184,26 @@ def decode(ids: Column, path: str) -> Column:
         return pa.array([bpe.decode(x.values.to_numpy()) if x.is_valid else "" for x in column], pa.string())
 
     return run(ids)
+
+
+def round_trip(text: Column, path: str) -> Column:
+    """A struct of ``ids`` as :func:`encode` has them and ``text`` as :func:`decode` makes it of these ids."""
+
+    @F.arrow_udf("ids array<int>, text string")
+    def run(column: pa.Array) -> pa.Array:
+        bpe, found = vocabulary(path), _encoded(column, path)
+        texts = pa.array([bpe.decode(np.frombuffer(x, np.int32)) for x in found], pa.string())
+        return pa.StructArray.from_arrays([_ids(found), texts], ["ids", "text"])
+
+    return run(text)
+
+
+def _encoded(column: pa.Array, path: str) -> list[bytes]:
+    bpe, out = vocabulary(path), []
+    for at in range(0, len(column), AT_ONCE):
+        out += bpe.encode(column[at:at + AT_ONCE].to_pylist())
+    return out
+
+
+def _ids(encoded: list[bytes]) -> pa.Array:
+    return list_array(np.frombuffer(b"".join(encoded), np.int32), [len(x) // 4 for x in encoded])

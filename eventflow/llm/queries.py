@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.config import run_dir
-from eventflow.llm import bpe, token_files
+from eventflow.llm import bpe, mixing, token_files
 from eventflow.llm.common import documents, tokenizer_file
 
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document and decode it again; count the ids and digest both."""
     path = tokenizer_file("byte_bpe_50k.json")
-    encoded = documents(spark, tables_dir).select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
-    return encoded.select(
+    done = documents(spark, tables_dir).select("doc_id", bpe.round_trip(F.col("text"), path).alias("done"))
+    return done.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"),
+        F.size("done.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("done.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("done.text", 256).alias("decoded_sha256"),
     )
 
 
@@ -29,3 +29,9 @@ def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.read(spark, path).select(
         F.col("key").alias("doc_id"), "start", F.col("n_ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"),
     )
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources to their target weights takes."""
+    plan = mixing.mix(documents(spark, tables_dir), ["doc_id"])
+    return plan.select("document.doc_id", "size", "source_size", "target", "taken", "shards")
