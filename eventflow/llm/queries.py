@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.config import run_dir
-from eventflow.llm import bpe, mixing, token_files
+from eventflow.llm import bpe, mixing, token_files, toxicity
 from eventflow.llm.common import documents, tokenizer_file
+from eventflow.sources.tables import table_path
 
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,3 +36,16 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources to their target weights takes."""
     plan = mixing.mix(documents(spark, tables_dir), ["doc_id"])
     return plan.select("document.doc_id", "size", "source_size", "target", "taken", "shards")
+
+
+def held_out(key: str = "doc_id") -> Column:
+    """Whether a document's label is kept for tests: a third of all documents."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for toxicity by a model that never saw the held-out labels."""
+    docs, labels = documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "labels"))
+    model = toxicity.fit(docs, labels.where(~held_out()))
+    scored = docs.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), model.column(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
