@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.config import run_dir
-from eventflow.llm import bpe, mixing, token_files, toxicity
+from eventflow.llm import bpe, mixing, pii, token_files, toxicity
 from eventflow.llm.common import documents, tokenizer_file
 from eventflow.sources.tables import table_path
 
@@ -49,3 +49,14 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.fit(docs, labels.where(~held_out()))
     scored = docs.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), model.column(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the sure spans, and all spans."""
+    found = pii.find(documents(spark, tables_dir), ["doc_id"])
+    count = lambda kind: F.size(F.filter("sure", lambda s: s["kind"] == pii.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "document.doc_id", *map(count, pii.KINDS),
+        F.sha2(pii.listed(F.col("sure")), 256).alias("base_sha256"),
+        pii.listed(F.array_sort(F.concat("sure", "added"))).alias("spans"),
+    )
