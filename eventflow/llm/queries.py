@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.config import run_dir
-from eventflow.llm import bpe, mixing, pii, token_files, toxicity
-from eventflow.llm.common import documents, tokenizer_file
+from eventflow.llm import bpe, mixing, pii, token_files, toxicity, vectors
+from eventflow.llm.common import documents, embeddings, tokenizer_file
 from eventflow.sources.tables import table_path
 
 
@@ -60,3 +60,11 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(pii.listed(F.col("sure")), 256).alias("base_sha256"),
         pii.listed(F.array_sort(F.concat("sure", "added"))).alias("spans"),
     )
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate vectors: links of each, its component, and whether it is the one to keep."""
+    found = vectors.linked_vectors(embeddings(spark, tables_dir), "vec_id", "embedding")
+    return found.select(
+        F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"),
+    )
