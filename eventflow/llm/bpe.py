@@ -155,7 +155,7 @@ def vocabulary(path: str) -> ByteBpe:
 
 
 #: Texts encoded at a time, which bounds the words held at once.
-AT_ONCE = 500
+AT_ONCE = 250
 
 
 def encode(text: Column, path: str) -> Column:

@@ -15,6 +15,7 @@ Records are written and read by Spark, so the folder may be in any store.
 from __future__ import annotations
 
 import functools
+import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -127,14 +128,17 @@ class Segment:
 
 
 #: Distinct words whose ids a worker keeps.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 400_000
+#: Texts encoded at a time, which bounds the words held at once.
+AT_ONCE = 250
 
 
 class SpacedEncoder:
-    """Encodes texts with a vocabulary whose tokens never hold or touch white space.
+    """Encodes texts with a vocabulary that marks word ends and never holds or touches white space.
 
     The library then gives a text the ids of its space-separated words in a
-    row, so each distinct word is encoded once.
+    row, so each distinct word is encoded once.  Words of letters go to the
+    library many at a time, and the marks tell their ids apart.
     """
 
     def __init__(self, path: str):
@@ -143,15 +147,36 @@ class SpacedEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.words: dict[str, bytes] = {}
 
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, units: set[str]) -> None:
+        # Lower case may bring in marks that are no letters.
+        letters = lambda s: s.isalpha() and unicodedata.normalize("NFC", s).lower().isalpha()
+        stems = {u: s if letters(s := u.rstrip(",.")) else "" for u in units}
+        plain = list({s for s in stems.values() if s}.difference(self.words))
+        rows = [plain[at:at + 200] for at in range(0, len(plain), 200)]
+        for words, ids in zip(rows, self._encoded([" ".join(r) for r in rows])):
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            for word, start, end in zip(words, [0, *ends[:-1]], ends, strict=True):
+                self.words[word] = ids[start:end].tobytes()
+        others = {u[len(s):] for u, s in stems.items()}.difference(self.words)
+        for unit, ids in zip(others, self._encoded(list(others))):
+            self.words[unit] = ids.tobytes()
+        for unit, stem in stems.items():
+            if unit not in self.words:
+                self.words[unit] = self.words[stem] + self.words[unit[len(stem):]]
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
-        new = list(set().union(*split).difference(self.words))
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.words[word] = np.array(found.ids, np.uint32).tobytes()
+        self._learn(set().union(*split).difference(self.words))
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.uint32) for words in split]
 
 
@@ -169,7 +194,7 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: str = "d
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, keys, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
-        for batch in batches:
+        for batch in (b.slice(at, AT_ONCE) for b in batches for at in range(0, len(b), AT_ONCE)):
             found = encoder(tokenizer).encode(batch.column(1).to_pylist())
             for k, x in zip(batch.column(0).to_pylist(), found):
                 keys.append(k)
@@ -218,6 +243,7 @@ def read(spark: SparkSession, path: str) -> DataFrame:
                                      ("offset", pa.int64()), ("n_ids", pa.int64()), ("ids", pa.binary())]))
 
     found = segments.mapInArrow(all_documents, "part int, number int, key long, offset long, n_ids long, ids binary")
+    starts = F.broadcast(starts)  # 16 bytes for some millions of ids
     return found.join(starts, ["part", "number"]).select("key", (F.col("start") + F.col("offset")).alias("start"), "n_ids", "ids")
 
 
