@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.config import run_dir
-from eventflow.llm import bpe, mixing, nearest, pii, token_files, toxicity, vectors
+from eventflow.llm import bpe, mixing, near_texts, nearest, pii, token_files, toxicity, vectors
 from eventflow.llm.common import documents, embeddings, tokenizer_file
 from eventflow.sources.tables import table_path
 
@@ -74,3 +74,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, by inner product."""
     found = nearest.nearest(embeddings(spark, tables_dir), "vec_id", "embedding", F.col("id") % 20 == 0)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share most of their runs of five words."""
+    found = near_texts.near_texts(documents(spark, tables_dir))
+    return found.select(F.col("id").alias("doc_id"), F.col("n").cast("long").alias("n_shingles"), F.col("component").alias("component_id"))
