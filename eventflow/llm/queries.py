@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.config import run_dir
-from eventflow.llm import bpe, mixing, near_texts, nearest, pii, token_files, toxicity, vectors
+from eventflow.llm import bpe, chunks, mixing, near_texts, nearest, pii, token_files, toxicity, vectors
 from eventflow.llm.common import documents, embeddings, tokenizer_file
 from eventflow.sources.tables import table_path
 
@@ -80,3 +80,12 @@ def near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share most of their runs of five words."""
     found = near_texts.near_texts(documents(spark, tables_dir))
     return found.select(F.col("id").alias("doc_id"), F.col("n").cast("long").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def repeated_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the chunks that an earlier document holds."""
+    found = chunks.drop_repeats(documents(spark, tables_dir), ["doc_id"])
+    return found.select(
+        "document.doc_id", F.col("n_bytes").cast("long").alias("n_bytes"),
+        (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"), F.col("n_spans").cast("long").alias("n_spans"), "kept",
+    )
