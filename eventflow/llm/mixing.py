@@ -172,3 +172,13 @@ def mix(
     return placed.join(sources, "name").select(
         "document", "size", "source_size", "target", (F.col("size") * copies).alias("taken"), F.transform(numbers, shard).alias("shards"),
     )
+
+
+def mixed_rows(docs: DataFrame, **settings) -> DataFrame:
+    """``docs`` as the mix takes them: a row for each copy, shard by shard, in random order within each."""
+    row = F.xxhash64("doc_id", "text")
+    plan = mix(docs.select("doc_id", "source", "text", row.alias("_row")), ["_row"], **settings)
+    plan = plan.where(F.size("shards") > 0).select("document._row", "shards").dropDuplicates(["_row"])
+    taken = docs.withColumn("_row", row).join(plan, "_row").select("*", F.posexplode("shards").alias("_copy", "_shard"))
+    taken = taken.repartition("_shard").sortWithinPartitions("_shard", F.xxhash64("_row", "_copy"))
+    return taken.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -225,10 +225,11 @@ def compare(group: pa.Table) -> pa.Table:
 
 
 def near_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Groups of nearly equal documents: for each row ``id``, ``n`` and ``component``.
+    """Groups of nearly equal documents: for each row ``id``, ``n``, ``component``, ``row`` and ``part``.
 
     ``n`` is the size of the row's set, and ``component`` the smallest key that
-    links lead to, its own included.  A text without words, or a null, has an
+    links lead to, its own included.  ``row`` is a hash of key and text, and
+    ``part`` is common to a group.  A text without words, or a null, has an
     empty set and links with nothing.  Rows that share a key link like others;
     rows without one count, but their key is never the smallest.
     """
@@ -274,4 +275,15 @@ def near_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     reach = components(links.union(stands.where("a <> b"))).withColumnRenamed("id", "row")
     rows = described.select("id", "row", "n").join(reach, "row", "left").withColumn("part", F.coalesce("component", "row"))
     smallest = rows.groupBy("part").agg(F.min("id").alias("component"))
-    return rows.select("id", "n", "part").join(smallest, "part").select("id", "n", "component")
+    return rows.select("id", "n", "row", "part").join(smallest, "part").select("id", "n", "component", "row", "part")
+
+
+def keep_one(docs: DataFrame) -> DataFrame:
+    """``docs`` (``doc_id``, ``text``, more) with one row of each group: that with the smallest ``doc_id``.
+
+    Rows equal in both columns are one document.  Texts without words all stay.
+    """
+    found = near_texts(docs)
+    chosen = found.groupBy("part").agg(F.min_by("row", F.struct(F.col("id").isNull(), "id", "row")).alias("_chosen_row"))
+    rows = docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), "text"))
+    return rows.join(chosen, F.col("_row") == F.col("_chosen_row"), "left_semi").dropDuplicates(["_row"]).drop("_row")
