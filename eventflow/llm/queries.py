@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.config import run_dir
-from eventflow.llm import bpe, chunks, mixing, near_texts, nearest, pii, token_files, toxicity, vectors
+from eventflow.llm import bpe, chunks, mixing, near_texts, nearest, pii, substrings, token_files, toxicity, vectors
 from eventflow.llm.common import documents, embeddings, tokenizer_file
 from eventflow.sources.tables import table_path
 
@@ -89,3 +89,13 @@ def repeated_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
         "document.doc_id", F.col("n_bytes").cast("long").alias("n_bytes"),
         (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"), F.col("n_spans").cast("long").alias("n_spans"), "kept",
     )
+
+
+def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings of earlier ones."""
+    found = substrings.drop_substrings(documents(spark, tables_dir), ["doc_id"])
+    return found.select(
+        "document.doc_id", F.col("n_bytes").cast("long").alias("n_bytes"),
+        (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.col("n_spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
