@@ -20,6 +20,8 @@ from eventflow.llm.components import components
 
 #: Vectors of a bucket that are compared at a time.
 BLOCK = 1000
+#: Vectors of small buckets that share a task's group.
+LOT = 250
 #: Vectors of random data that a bucket should hold.
 BUCKET = 32
 
@@ -82,7 +84,8 @@ def linked_vectors(vectors: DataFrame, key: str, vector: str, cosine: float = 0.
         rows.where("usable and id is not null").groupBy("h1", "h2").agg(F.min("id").alias("first"), F.count("*").alias("n"), F.first("vector").alias("vector")),
         "vectors",
     )
-    signs, tables = sizes(classes.count(), cosine, missed)
+    n_classes = classes.count()
+    signs, tables = sizes(n_classes, cosine, missed)
 
     @F.arrow_udf("array<long>")
     def hashed(column: pa.Array) -> pa.Array:
@@ -101,6 +104,8 @@ def linked_vectors(vectors: DataFrame, key: str, vector: str, cosine: float = 0.
     dealt = found.join(crowded, place, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("first", "table"), "blocks").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    shared = F.pmod(F.xxhash64("bucket"), F.lit(max(1, n_classes // LOT)))
+    dealt = dealt.withColumn("lot", F.when(F.col("blocks") > 1, -1 - F.col("bucket")).otherwise(shared))
     dealt = dealt.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
 
     def compare(group: pa.Table) -> pa.Table:
@@ -109,6 +114,8 @@ def linked_vectors(vectors: DataFrame, key: str, vector: str, cosine: float = 0.
         unit = matrix(group["vector"].combine_chunks())
         linked = unit @ unit.T >= cosine - 1e-12
         np.fill_diagonal(linked, False)
+        bucket = np.asarray(group["bucket"])
+        linked &= bucket[:, None] == bucket[None, :]
         if block.min() != block.max():
             linked &= block[:, None] != block[None, :]
         if linked.any():
@@ -121,7 +128,7 @@ def linked_vectors(vectors: DataFrame, key: str, vector: str, cosine: float = 0.
         roots[order] = ids[order][joined_up(linked[np.ix_(order, order)])]
         return pa.table({"id": ids[some], "links": (linked @ n)[some].astype(np.int64), "root": roots[some]})
 
-    links = saved(dealt.groupBy(*place, "low", "high").applyInArrow(compare, "id long, links long, root long"), "vector-links")
+    links = saved(dealt.groupBy("table", "lot", "size", "low", "high").applyInArrow(compare, "id long, links long, root long"), "vector-links")
     totals = links.groupBy("id").agg(F.sum("links").alias("links"))
     reach = components(links.select("id", "root")).withColumnRenamed("id", "first")
     classes = classes.drop("vector").join(totals.withColumnRenamed("id", "first"), "first", "left").join(reach, "first", "left")
