@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A payload may repeat a field that is ignored anyway.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -28,9 +29,7 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local test session, a fresh folder is
-    made and registered as the checkpoint folder.
+    Read from ``spark.checkpoint.dir``, or else the context's checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -38,8 +37,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventflow-"))
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
@@ -47,21 +45,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be handed to local libraries."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def s3a_settings(environ: dict | None = None) -> dict:
     """Hadoop S3A settings for reading and writing ``s3a://`` paths.
 
     Credentials and region come from the standard AWS environment variables
     (``AWS_ACCESS_KEY_ID``, ``AWS_SECRET_ACCESS_KEY``, optional
-    ``AWS_SESSION_TOKEN``, ``AWS_REGION``); settings whose variable is unset
+    ``AWS_SESSION_TOKEN``, ``AWS_REGION`` or else ``AWS_DEFAULT_REGION``); settings whose variable is unset
     are left out, so the S3A default credential chain applies.  Pass the
     result to ``SparkSession.builder.config(map=...)``; the hadoop-aws
     package must be on the classpath.
@@ -79,6 +68,8 @@ def s3a_settings(environ: dict | None = None) -> dict:
     for var, key in pairs.items():
         if env.get(var):
             out[key] = env[var]
+    if not env.get("AWS_REGION") and env.get("AWS_DEFAULT_REGION"):
+        out[pairs["AWS_REGION"]] = env["AWS_DEFAULT_REGION"]
     if env.get("AWS_SESSION_TOKEN"):
         out["spark.hadoop.fs.s3a.aws.credentials.provider"] = (
             "org.apache.hadoop.fs.s3a.TemporaryAWSCredentialsProvider"

@@ -47,21 +47,16 @@ def decode_payload(frame: DataFrame, value: str = "value", keep: Sequence[str] =
     # The parse is the output of a one-row generator: a later filter on the
     # reject reason stops there instead of being pushed down to the scan with
     # every JSON parse inlined into it.
+    # try_parse_json accepts a valid prefix.  What follows a value shows when it
+    # is parsed inside an object and inside an array: no text closes both early.
+    inside = lambda before, after: F.try_parse_json(F.concat(F.lit(before), F.when(F.is_valid_utf8(text), text), F.lit(after)))
     parsed = frame.select(
-        *keep,
-        F.inline(
-            F.array(
-                F.struct(
-                    text.alias("_text"),
-                    F.when(F.is_valid_utf8(text), F.try_parse_json(text)).alias("_doc"),
-                )
-            )
-        ),
-    )
+        *keep, F.inline(F.array(F.struct(inside('{"d":', "}").alias("_one"), inside("[", "]").alias("_list"))))
+    ).withColumn("_doc", F.try_variant_get("_one", "$.d", "variant"))
+    alone = F.col("_one").isNotNull() & F.col("_list").isNotNull() & F.try_variant_get("_list", "$[1]", "variant").isNull()
     picked = parsed.select(
         *keep,
-        # try_parse_json accepts a valid prefix; require the text to be one object.
-        (F.col("_doc").isNotNull() & F.col("_text").rlike(r"^\s*\{") & F.col("_text").rlike(r"\}\s*$")).alias("_object"),
+        F.coalesce(alone & F.schema_of_variant("_doc").startswith("OBJECT"), F.lit(False)).alias("_object"),
         *[F.try_variant_get("_doc", f"$.{name}", "variant").alias(f"_v_{name}") for name in PAYLOAD_FIELDS],
     )
     missing = None

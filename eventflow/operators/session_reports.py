@@ -174,8 +174,10 @@ def _with_rate(counts: DataFrame, steps: Sequence[str]) -> DataFrame:
 
 
 def approx_distinct(col: str, lg_k: int = HLL_LG_K):
-    """Estimated distinct count of ``col`` from an HLL sketch."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+    """Estimated distinct count of the non-null values of ``col`` from an HLL sketch.
+
+    Sketches skip empty strings, so text is counted with a character before it."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(col).cast("string")), lg_k))
 
 
 def daily_active_users(valid: DataFrame, key: str = "user_id", time: str = "event_time") -> DataFrame:
@@ -201,12 +203,13 @@ def duration_quantiles(sessions: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 # Session length bands for the dashboard histogram: label and upper bound in
-# seconds (exclusive); the last band is open.
+# seconds (exclusive), so a session of exactly 30 minutes is not over 30
+# minutes; the last band is open.
 DURATION_BANDS = (
     ("0s", 1),
     ("under_1m", 60),
     ("1m_10m", 600),
-    ("10m_30m", 1800),
+    ("10m_30m", 1801),
     ("over_30m", None),
 )
 
@@ -227,3 +230,19 @@ def duration_histogram(sessions: DataFrame) -> DataFrame:
     # At most five bands per date, so the per-date total is a small window.
     day_total = F.sum("sessions").over(Window.partitionBy("session_date"))
     return counts.withColumn("share", F.col("sessions") / day_total)
+
+
+def weekly_retention(valid: DataFrame, key: str = "user_id", time: str = "event_time") -> DataFrame:
+    """Per calendar week (``week_start``, a Monday): active users, and how many return the week after.
+
+    The latest week has no week after it yet, so its ``returned_users`` and
+    ``retention`` are null."""
+    active = valid.select(F.col(key).alias("user"), F.to_date(F.date_trunc("week", time)).alias("week_start")).distinct()
+    next_week = F.lead("week_start").over(Window.partitionBy("user").orderBy("week_start"))  # one row a week of a user
+    returns = F.coalesce(next_week == F.date_add("week_start", 7), F.lit(False))
+    weeks = active.withColumn("returns", returns).groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("active_users"), F.count_if("returns").alias("returned")
+    )
+    latest = F.max("week_start").over(Window.partitionBy(F.lit(0)))  # one row a week
+    weeks = weeks.withColumn("returned_users", F.when(F.col("week_start") < latest, F.col("returned")))
+    return weeks.select("week_start", "active_users", "returned_users", (F.col("returned_users") / F.col("active_users")).alias("retention"))

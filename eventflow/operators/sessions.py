@@ -17,8 +17,9 @@ everything about session boundaries follows from a per-(key, bucket) summary:
    is active in, so it is bounded by the time span, not by the event count;
 2. a window over that summary, per key in bucket order, marks buckets whose
    first event starts a session and numbers the sessions;
-3. events get their session number by a join on (key, bucket), whose keys are
-   spread over time and so carry no hot key.
+3. session metrics aggregate such a summary, kept apart by event type, in one
+   pass over the events; where each event needs its session number, it gets it
+   by a join on (key, bucket), whose keys are spread over time.
 
 No step sorts all events of a key in one task.  Per-event outputs (the
 previous event's time) add one window per (key, bucket).  The result equals a
@@ -161,45 +162,55 @@ def session_starts(
     )
 
 
-def key_session_counts(
-    events: DataFrame, key: str, time: str, gap_seconds: int = DEFAULT_GAP_SECONDS, bucket_seconds: int | None = None
+def typed_buckets(
+    events: DataFrame, key: str, time: str, kind: str, gap_seconds: int = DEFAULT_GAP_SECONDS, sums: dict[str, Column] | None = None
 ) -> DataFrame:
-    """Number of sessions per key."""
-    bucket = _check(gap_seconds, bucket_seconds)
-    summary = session_buckets(_bucketed(events, key, time, bucket), key, time, gap_seconds)
-    return summary.groupBy(key).agg(F.sum("_starts").cast("bigint").alias("session_count"))
+    """One row per (key, bucket, ``kind``) with its ``session_id``, events, first and last time and ``sums``.
+
+    A bucket holds no session break, so these rows are all that sessions need:
+    events are read and shuffled once, after map-side aggregation.
+    """
+    totals = [F.sum(value).alias(name) for name, value in (sums or {}).items()]
+    rows = _bucketed(events, key, time, gap_seconds).groupBy(key, _B, kind).agg(
+        F.min(time).alias("_first"), F.max(time).alias("_last"), F.count(F.lit(1)).alias("_events"), *totals
+    )
+    by_bucket = Window.partitionBy(key).orderBy(_B)
+    earlier = F.max("_last").over(by_bucket.rangeBetween(Window.unboundedPreceding, -1))
+    here = F.min("_first").over(by_bucket.rangeBetween(0, 0))
+    opens = earlier.isNull() | (_seconds(here) - _seconds(earlier) > gap_seconds)
+    rows = rows.withColumn("_opens", F.when(opens, F.col(_B)))
+    # A bucket's rows all carry its number if it opens a session, so each session has a greatest one.
+    rows = rows.withColumn("_opened", F.max("_opens").over(by_bucket))
+    return rows.withColumn("session_id", F.dense_rank().over(Window.partitionBy(key).orderBy("_opened")).cast("bigint"))
 
 
 def session_metrics(
-    sequenced: DataFrame,
+    events: DataFrame,
     key: str,
     time: str,
-    kind: str | None = "event_type",
+    kind: str = "event_type",
     bounce_rule: str = "single_type",
-    extra_aggs: Sequence[Column] = (),
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
+    sums: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """One row per (key, session_id) of :func:`sequence_events` output.
+    """One row per session of ``events`` (rows with a null key or time are left out).
 
     ``session_start``/``session_end`` are the least and greatest time,
     ``total_events`` counts rows (repeats included), ``unique_event_types``
     counts distinct non-null ``kind`` values, ``session_duration_sec`` is end
     minus start in whole seconds.  ``is_bounce`` follows ``bounce_rule``:
     ``"single_type"`` (one distinct type) or ``"single_event"`` (one event).
+    ``sums`` adds sums of expressions over a session's events, by name.
     """
-    aggs = [
-        F.min(time).alias("session_start"),
-        F.max(time).alias("session_end"),
-        F.count(F.lit(1)).alias("total_events"),
-    ]
-    if kind is not None:
-        aggs.append(F.count_distinct(F.col(kind)).alias("unique_event_types"))
-    aggs.extend(extra_aggs)
-    out = sequenced.groupBy(key, "session_id").agg(*aggs)
-    out = out.withColumn(
-        "session_duration_sec",
-        (_seconds(F.col("session_end")) - _seconds(F.col("session_start"))).cast("bigint"),
+    out = typed_buckets(events, key, time, kind, gap_seconds, sums).groupBy(key, "session_id").agg(
+        F.min("_first").alias("session_start"),
+        F.max("_last").alias("session_end"),
+        F.sum("_events").alias("total_events"),
+        F.count_distinct(F.col(kind)).alias("unique_event_types"),
+        *[F.sum(name).alias(name) for name in sums or {}],
     )
-    return with_bounce(out, bounce_rule)
+    duration = _seconds(F.col("session_end")) - _seconds(F.col("session_start"))
+    return with_bounce(out.withColumn("session_duration_sec", duration.cast("bigint")), bounce_rule)
 
 
 def with_bounce(sessions: DataFrame, rule: str = "single_type") -> DataFrame:
@@ -236,16 +247,13 @@ def user_activity(
 ) -> DataFrame:
     """One summary row per key: ``session_count``, ``first_event_time``,
     ``last_event_time``, ``total_events``, ``unique_event_types`` and
-    ``span_sec``.  Both sides of the final join hold one row per key."""
-    valid = events.where(F.col(key).isNotNull() & F.col(time).isNotNull())
-    per_key = valid.groupBy(key).agg(
-        F.min(time).alias("first_event_time"),
-        F.max(time).alias("last_event_time"),
-        F.count(F.lit(1)).alias("total_events"),
+    ``span_sec``."""
+    out = typed_buckets(events, key, time, kind, gap_seconds).groupBy(key).agg(
+        F.max("session_id").alias("session_count"),
+        F.min("_first").alias("first_event_time"),
+        F.max("_last").alias("last_event_time"),
+        F.sum("_events").alias("total_events"),
         F.count_distinct(F.col(kind)).alias("unique_event_types"),
     )
-    out = per_key.join(key_session_counts(valid, key, time, gap_seconds), key)
-    return out.withColumn(
-        "span_sec",
-        (_seconds(F.col("last_event_time")) - _seconds(F.col("first_event_time"))).cast("bigint"),
-    )
+    span = _seconds(F.col("last_event_time")) - _seconds(F.col("first_event_time"))
+    return out.withColumn("span_sec", span.cast("bigint"))

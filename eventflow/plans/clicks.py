@@ -23,9 +23,9 @@ QUARANTINE_SCHEMA = T.StructType(WEB_EVENTS_SCHEMA.fields + [T.StructField("reas
 CLICK = "click"
 
 
-def click_log(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
+def click_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables_dir, "web_events", spread=spread)
+    return read_table(spark, tables_dir, "web_events")
 
 
 def clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 
 def valid_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable click-log rows with ``event_time`` parsed to a UTC timestamp."""
-    return valid_events(click_log(spark, tables_dir, spread=True), KEY, TIME)
+    return valid_events(click_log(spark, tables_dir), KEY, TIME)
 
 
 def sequenced(spark: SparkSession, tables_dir: str, with_key_totals: bool = False) -> DataFrame:
@@ -132,7 +132,7 @@ def sessionize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_metrics(spark: SparkSession, tables_dir: str, bounce_rule: str = "single_type") -> DataFrame:
     """One row per user session: bounds, events, distinct types, duration, bounce."""
-    return S.session_metrics(with_sessions(spark, tables_dir), KEY, TIME, KIND, bounce_rule).select(
+    return S.session_metrics(valid_clicks(spark, tables_dir), KEY, TIME, KIND, bounce_rule).select(
         KEY, "session_id", "session_start", "session_end", "total_events",
         "unique_event_types", "session_duration_sec", "is_bounce",
     )
@@ -204,9 +204,9 @@ def user_behavior_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conversion_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per session date, the share of sessions holding a purchase."""
-    purchase = F.max(F.when(F.col(KIND) == "purchase", 1).otherwise(0)).alias("converted")
-    sessions = S.session_metrics(with_sessions(spark, tables_dir), KEY, TIME, KIND, extra_aggs=[purchase])
-    return reports.conversion_daily(sessions)
+    purchases = {"purchases": F.when(F.col(KIND) == "purchase", 1).otherwise(0)}
+    sessions = S.session_metrics(valid_clicks(spark, tables_dir), KEY, TIME, KIND, sums=purchases)
+    return reports.conversion_daily(sessions.withColumn("converted", (F.col("purchases") > 0).cast("int")))
 
 
 def funnel_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,3 +233,8 @@ def churn_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
 def session_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions per duration band and session date, for the dashboard."""
     return reports.duration_histogram(session_metrics(spark, tables_dir))
+
+
+def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the users active in a week, Monday to Sunday, who return the next week."""
+    return reports.weekly_retention(valid_clicks(spark, tables_dir), KEY, TIME)

@@ -189,7 +189,7 @@ banded AS (
            CASE WHEN session_duration_sec < 1 THEN '0s'
                 WHEN session_duration_sec < 60 THEN 'under_1m'
                 WHEN session_duration_sec < 600 THEN '1m_10m'
-                WHEN session_duration_sec < 1800 THEN '10m_30m'
+                WHEN session_duration_sec <= 1800 THEN '10m_30m'
                 ELSE 'over_30m' END AS band
     FROM sessions
 )
@@ -197,3 +197,18 @@ SELECT session_date, band, count(*) AS sessions,
        count(*) / sum(count(*)) OVER (PARTITION BY session_date) AS share
 FROM banded GROUP BY session_date, band
 """
+
+WEEKLY_RETENTION_SQL = "WITH " + _VALID + """,
+active AS (
+    SELECT DISTINCT user_id, CAST(date_trunc('week', event_time) AS DATE) AS week_start FROM valid
+),
+weeks AS (
+    SELECT a.week_start, count(*) AS active_users, count(b.user_id) AS returned
+    FROM active a LEFT JOIN active b ON b.user_id = a.user_id AND b.week_start = a.week_start + 7
+    GROUP BY a.week_start
+)
+SELECT week_start, active_users,
+       CASE WHEN week_start < (SELECT max(week_start) FROM weeks) THEN returned END AS returned_users,
+       CASE WHEN week_start < (SELECT max(week_start) FROM weeks) THEN returned / active_users END AS retention
+FROM weeks
+"""

@@ -83,7 +83,7 @@ def decoded_stream(spark: SparkSession, run: Run) -> DataFrame:
 
 def run_archive(spark: SparkSession, run: Run) -> None:
     q = A.start_archive(decoded_stream(spark, run), run.archive, run.checkpoint("archive"), trigger=REPLAY)
-    await_all(spark, [q])
+    await_all([q])
 
 
 def build_archive(spark: SparkSession, tables_dir: str) -> Run:
@@ -130,7 +130,7 @@ def run_totals(spark: SparkSession, run: Run, serving: jdbc.Upsert | None = None
         totals, TT.TotalsSink(run.changelog, serving), run.checkpoint("totals"), trigger=REPLAY,
         state_partitions=files_per_batch(spark),
     )
-    await_all(spark, [q])
+    await_all([q])
 
 
 def stream_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,12 +144,18 @@ def serving_totals(spark: SparkSession, tables_dir: str, run: Run) -> jdbc.Upser
     return E.load_minute_totals(spark, tables_dir, run.db)
 
 
-def stream_window_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The totals serving table after the stream upserted every batch into it."""
+def upserted(spark: SparkSession, tables_dir: str) -> tuple[Run, jdbc.Upsert]:
+    """A run of the stream that upserted every batch into the totals serving table."""
     run = new_run(spark, tables_dir, "window-upsert")
     serving = serving_totals(spark, tables_dir, run)
     run_totals(spark, run, serving)
-    return jdbc.read(spark, serving.db, serving.table).select(*E.SERVED_TOTALS_SCHEMA.fieldNames())
+    return run, serving
+
+
+def stream_window_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The totals serving table after the stream upserted every batch into it."""
+    _, serving = upserted(spark, tables_dir)
+    return jdbc.read(spark, serving.db, serving.table, split_by="id").select(*E.SERVED_TOTALS_SCHEMA.fieldNames())
 
 
 def stream_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,7 +172,7 @@ def stream_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
         TT.streaming_totals(decoded), TT.TotalsSink(run.changelog, serving), run.checkpoint("totals"), trigger=REPLAY,
         state_partitions=files_per_batch(spark),
     )
-    await_all(spark, [archive_q, totals_q])
+    await_all([archive_q, totals_q])
     archived = (
         A.read_archive(spark, run.archive, valid_only=True)
         .groupBy("event_type")
@@ -182,16 +188,17 @@ def stream_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_vs_batch_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per window key of the batch totals: batch and served totals, and what
-    the watermark dropped (batch minus served events).
+    the watermark dropped (batch minus streamed events).
 
-    Served values come from the serving table after the stream, which starts
-    from ``minute_totals``: a key whose events the stream dropped entirely
-    keeps the row it had before, or is absent (served columns null)."""
-    served = stream_window_upsert(spark, tables_dir)
+    Served values are the totals that the stream itself gave the serving
+    table; they are null for a key whose events it dropped entirely, whatever
+    row the table held before."""
+    run, _ = upserted(spark, tables_dir)
+    served = TT.latest_totals(spark, run.changelog)
     batch = P.window_totals(spark, tables_dir)
     s = served.select(
         "window_start", "user_id", "event_type",
-        F.col("total_value").alias("served_total_value"), F.col("event_count").alias("served_events"),
+        F.col("total_value").alias("served_total_value"), F.col("events_count").alias("served_events"),
     )
     out = batch.join(s, ["window_start", "user_id", "event_type"], "left")
     return out.select(
@@ -216,7 +223,12 @@ def streaming_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     # Merge a device's session windows inside each task before the shuffle,
     # so a busy device does not send every event to one state partition.
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
-    q = start_with_partitions(spark, files_per_batch(spark), lambda: writer.start(out))
-    await_all(spark, [q])
+    setting = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        q = start_with_partitions(spark, files_per_batch(spark), lambda: writer.start(out))
+    finally:
+        spark.conf.set(setting, before)
+    await_all([q])
     return spark.read.parquet(out)

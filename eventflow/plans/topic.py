@@ -21,7 +21,7 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic dump, spread over the cluster when stored as one row group
     (decoding JSON is the costly step of every job here)."""
     use_utc(spark)
-    return read_table(spark, tables_dir, "event_messages", spread=True)
+    return read_table(spark, tables_dir, "event_messages")
 
 
 def minute_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,9 +88,8 @@ def minute_unique_users_approx(spark: SparkSession, tables_dir: str) -> DataFram
 def sessions_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Device sessions (30-minute gap) over the decoded stream events, in batch."""
     events = decode_events(spark, tables_dir)
-    seq = S.assign_sessions(events, "user_id", "event_time")
-    value = F.sum(F.col("value").cast("bigint")).alias("total_value")
-    out = S.session_metrics(seq, "user_id", "event_time", "event_type", extra_aggs=[value])
+    value = {"total_value": F.col("value").cast("bigint")}
+    out = S.session_metrics(events, "user_id", "event_time", "event_type", sums=value)
     return out.select(
         "user_id", "session_id", "session_start", "session_end", "total_events",
         "unique_event_types", "session_duration_sec", "total_value", "is_bounce",

@@ -12,8 +12,7 @@ connection opened on the Spark driver; no rows pass through it.
 
 Dialects: ``derby`` (embedded, used for local runs and tests; an embedded
 database is reachable only from the JVM that opened it, so it suits local
-mode only) and ``mysql`` (``INSERT ... ON DUPLICATE KEY UPDATE``; declare
-string key columns with a binary collation so keys compare exactly).
+mode only) and ``mysql`` (``INSERT ... ON DUPLICATE KEY UPDATE``).
 """
 
 from __future__ import annotations
@@ -22,12 +21,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: The unique column that rows are matched on.
+KEY = "key_hash"
+
 # SQL column types per Spark type, per dialect.
 _TYPES = {
     "derby": {
-        T.StringType: "VARCHAR(4000)",
+        T.StringType: "VARCHAR(32672)",
         T.IntegerType: "INTEGER",
         T.LongType: "BIGINT",
         T.DoubleType: "DOUBLE",
@@ -35,7 +38,7 @@ _TYPES = {
         T.DateType: "DATE",
     },
     "mysql": {
-        T.StringType: "VARCHAR(1024) CHARACTER SET utf8mb4 COLLATE utf8mb4_bin",
+        T.StringType: "LONGTEXT CHARACTER SET utf8mb4 COLLATE utf8mb4_bin",
         T.IntegerType: "INT",
         T.LongType: "BIGINT",
         T.DoubleType: "DOUBLE",
@@ -74,8 +77,10 @@ def _derby_log_beside(jvm, url: str) -> None:
         system.setProperty("derby.stream.error.file", f"{folder}/derby.log")
 
 
-def execute(spark: SparkSession, db: Database, statements: Sequence[str]) -> None:
-    """Run SQL statements in one transaction on a connection opened by the Spark driver."""
+def execute(spark: SparkSession, db: Database, statements: Sequence[str], look: Callable | None = None) -> None:
+    """Run SQL statements in one transaction on a connection opened by the Spark driver.
+
+    ``look`` is called with the connection's metadata."""
     jvm = spark.sparkContext._jvm
     if db.dialect == "derby":
         _derby_log_beside(jvm, db.url)
@@ -90,6 +95,8 @@ def execute(spark: SparkSession, db: Database, statements: Sequence[str]) -> Non
         stmt = conn.createStatement()
         for sql in statements:
             stmt.execute(sql)
+        if look:
+            look(conn.getMetaData())
         conn.commit()
     except Exception:
         if not conn.isClosed():
@@ -105,31 +112,45 @@ def column_type(dialect: str, data_type: T.DataType) -> str:
 
 
 def create_table_sql(
-    dialect: str,
-    table: str,
-    schema: T.StructType,
-    primary_key: Sequence[str] = (),
-    identity: str | None = None,
-    identity_start: int = 1,
+    dialect: str, table: str, schema: T.StructType, unique: bool = True, identity: str | None = None, identity_start: int = 1
 ) -> str:
-    """``CREATE TABLE`` for ``schema``; ``identity`` names a generated id column."""
-    cols = []
+    """``CREATE TABLE`` for ``schema`` and the row key ``KEY``; ``identity`` names a generated id column."""
+    cols = [f"{KEY} CHAR(64) NOT NULL"]
     for f in schema.fields:
         sql_type = column_type(dialect, f.dataType)
         if f.name == identity:
             if dialect == "derby":
-                sql_type += f" GENERATED BY DEFAULT AS IDENTITY (START WITH {identity_start})"
+                sql_type += f" NOT NULL GENERATED BY DEFAULT AS IDENTITY (START WITH {identity_start})"
             else:
-                sql_type += " AUTO_INCREMENT"
-        null = " NOT NULL" if (f.name in primary_key or f.name == identity) else ""
-        cols.append(f"{f.name} {sql_type}{null}")
-    if primary_key:
-        cols.append(f"PRIMARY KEY ({', '.join(primary_key)})")
-    elif identity and dialect == "mysql":
-        cols.append(f"UNIQUE KEY ({identity})")
+                sql_type += " NOT NULL AUTO_INCREMENT"
+        cols.append(f"{f.name} {sql_type}")
+    if unique:
+        cols.append(f"UNIQUE ({KEY})")
+    if identity and dialect == "mysql":
+        cols.append(f"UNIQUE ({identity})")
     return f"CREATE TABLE {table} ({', '.join(cols)})"
 
 
+def table_exists(spark: SparkSession, db: Database, table: str) -> bool:
+    found: list[bool] = []
+    execute(spark, db, [], lambda meta: found.append(any(
+        meta.getTables(None, None, name, None).next() for name in (table, table.upper())
+    )))
+    return found[0]
+
+
+def create_missing(spark: SparkSession, db: Database, tables: dict[str, Sequence[str]]) -> None:
+    """Run the statements of each table that does not exist yet."""
+    for table, statements in tables.items():
+        if not table_exists(spark, db, table):
+            execute(spark, db, statements)
+
+
+def with_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``KEY``, a SHA-256 of the key columns: short, of fixed length, and exact about case and blanks."""
+    return df.withColumn(KEY, F.sha2(F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}), 256))
+
+
 def append(df: DataFrame, db: Database, table: str, writers: int = 4, batch_size: int = 1000) -> None:
     """Insert the rows of ``df`` into an existing table with ``writers`` parallel connections."""
     (
@@ -141,48 +162,42 @@ def append(df: DataFrame, db: Database, table: str, writers: int = 4, batch_size
     )
 
 
-def read(spark: SparkSession, db: Database, table: str) -> DataFrame:
-    return spark.read.jdbc(db.url, table, properties=db.props())
-
-
-def _key_match(dialect: str, keys: Sequence[str], string_keys: Sequence[str]) -> str:
-    parts = [f"t.{k} = s.{k}" for k in keys]
-    if dialect == "derby":
-        # Derby pads the shorter string with blanks before comparing, so
-        # 'play' = 'play ' holds; comparing lengths as well makes keys exact.
-        parts += [f"LENGTH(t.{k}) = LENGTH(s.{k})" for k in string_keys]
-    return " AND ".join(parts)
+def read(spark: SparkSession, db: Database, table: str, split_by: str | None = None, readers: int = 8) -> DataFrame:
+    """The rows of ``table``, read by ``readers`` tasks over ranges of the number or date column ``split_by``."""
+    if not split_by:
+        return spark.read.jdbc(db.url, table, properties=db.props())
+    bounds = f"(SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {table}) b"
+    low, high = spark.read.jdbc(db.url, bounds, properties=db.props()).first()
+    if low is None or low == high:
+        return spark.read.jdbc(db.url, table, properties=db.props())
+    split = {"partitionColumn": split_by, "lowerBound": str(low), "upperBound": str(high), "numPartitions": str(readers)}
+    return spark.read.format("jdbc").options(url=db.url, dbtable=table, **db.props(), **split).load()
 
 
 def merge_sql(
-    dialect: str,
-    table: str,
-    staging: str,
-    keys: Sequence[str],
-    values: Sequence[str],
-    string_keys: Sequence[str] = (),
-    created: str | None = None,
-    updated: str | None = None,
+    dialect: str, table: str, staging: str, keys: Sequence[str], values: Sequence[str],
+    created: str | None = None, updated: str | None = None,
 ) -> list[str]:
-    """Statements, run in one transaction, that upsert ``staging`` into ``table`` on ``keys``.
+    """Statements, run in one transaction, that upsert ``staging`` into ``table`` on ``KEY``.
 
     Matched rows take the staged ``values`` (replacing, never adding) and,
-    if given, a fresh ``updated`` time; new keys are inserted with
-    ``created`` and ``updated`` set to now.  Other target columns, such as a
-    generated id or the creation time, are kept.
+    if given, a fresh ``updated`` time, which is never before ``created``; new
+    keys are inserted with ``created`` and ``updated`` set to now.  Other target
+    columns, such as a generated id or the creation time, are kept.
 
     Derby gets an ``UPDATE ... WHERE EXISTS`` followed by an ``INSERT ...
     WHERE NOT EXISTS`` (its ``MERGE`` fails once the affected rows spill to
     disk); MySQL gets ``INSERT ... ON DUPLICATE KEY UPDATE``.
     """
-    insert_cols = list(keys) + list(values)
+    insert_cols = [KEY, *keys, *values]
     stamp_cols = [c for c in (created, updated) if c]
     if dialect == "derby":
-        match = _key_match(dialect, keys, string_keys)
+        match = f"t.{KEY} = s.{KEY}"
         # MAX and DISTINCT tolerate a row staged twice by a retried writer task.
         sets = [f"{c} = (SELECT MAX(s.{c}) FROM {staging} s WHERE {match})" for c in values]
         if updated:
-            sets.append(f"{updated} = CURRENT_TIMESTAMP")
+            now = "CURRENT_TIMESTAMP"
+            sets.append(f"{updated} = " + (f"CASE WHEN {created} > {now} THEN {created} ELSE {now} END" if created else now))
         update = f"UPDATE {table} t SET {', '.join(sets)} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {match})"
         select = ", ".join([f"s.{c}" for c in insert_cols] + ["CURRENT_TIMESTAMP"] * len(stamp_cols))
         insert = (
@@ -191,7 +206,8 @@ def merge_sql(
         )
         return [update, insert]
     if dialect == "mysql":
-        sets = [f"{c} = VALUES({c})" for c in values] + ([f"{updated} = NOW(6)"] if updated else [])
+        now = f"GREATEST(NOW(6), {created})" if created else "NOW(6)"
+        sets = [f"{c} = VALUES({c})" for c in values] + ([f"{updated} = {now}"] if updated else [])
         select = ", ".join([f"s.{c}" for c in insert_cols] + ["NOW(6)"] * len(stamp_cols))
         return [
             f"INSERT INTO {table} ({', '.join(insert_cols + stamp_cols)}) "
@@ -201,11 +217,6 @@ def merge_sql(
     raise ValueError(f"unknown dialect {dialect!r}")
 
 
-def key_index_sql(table: str, keys: Sequence[str], name: str | None = None) -> str:
-    """A (non-unique) index on the key columns, so merge lookups are index probes."""
-    return f"CREATE INDEX {name or table + '_keys'} ON {table} ({', '.join(keys)})"
-
-
 @dataclass
 class Upsert:
     """A target table, its staging table and how rows are matched."""
@@ -215,7 +226,6 @@ class Upsert:
     staging: str
     keys: Sequence[str]
     values: Sequence[str]
-    string_keys: Sequence[str] = ()
     created: str | None = None
     updated: str | None = None
     writers: int = 4
@@ -224,13 +234,13 @@ class Upsert:
     def statements(self) -> list[str]:
         return merge_sql(
             self.db.dialect, self.table, self.staging, self.keys, self.values,
-            self.string_keys, self.created, self.updated,
+            self.created, self.updated,
         )
 
     def stage(self, spark: SparkSession, batch: DataFrame) -> None:
         """Replace the staging table's contents with ``batch``."""
         self.execute(spark, self.db, [f"DELETE FROM {self.staging}"])
-        append(batch.select(*self.keys, *self.values), self.db, self.staging, self.writers)
+        append(with_key(batch, self.keys).select(KEY, *self.keys, *self.values), self.db, self.staging, self.writers)
 
     def merge(self, spark: SparkSession) -> None:
         """Merge the staged rows into the target in one statement."""

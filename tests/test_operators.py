@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -17,10 +18,8 @@ def frame(spark, rows):
     return spark.createDataFrame(rows, "event_id long, user_id string, event_type string, event_time string")
 
 
-def metrics(spark, rows, bucket_seconds=None):
-    valid = valid_events(frame(spark, rows))
-    seq = S.assign_sessions(valid, "user_id", "event_time", bucket_seconds=bucket_seconds)
-    out = S.session_metrics(seq, "user_id", "event_time", "event_type")
+def metrics(spark, rows):
+    out = S.session_metrics(valid_events(frame(spark, rows)), "user_id", "event_time", "event_type")
     return sorted(
         (r["user_id"], r["session_id"], r["total_events"], r["unique_event_types"], r["session_duration_sec"], r["is_bounce"])
         for r in out.collect()
@@ -83,8 +82,6 @@ def brute_force_sessions(rows, gap=1800):
 
 
 def test_bucket_size_does_not_change_sessions(spark):
-    import random
-
     rng = random.Random(5)
     rows = []
     for i in range(400):
@@ -93,8 +90,12 @@ def test_bucket_size_does_not_change_sessions(spark):
         rows.append((i, user, rng.choice(["view", "click", None]), t.strftime("%Y-%m-%d %H:%M:%S")))
     rows.append(rows[10])  # a repeated row
     expected = brute_force_sessions(rows)
+    assert metrics(spark, rows) == expected
+    sessions = {r[:2]: r[2] for r in expected}
+    valid = valid_events(frame(spark, rows))
     for size in (1, 60, 600, 1799, 1800):
-        assert metrics(spark, rows, bucket_seconds=size) == expected
+        counts = S.assign_sessions(valid, "user_id", "event_time", bucket_seconds=size).groupBy("user_id", "session_id").count()
+        assert {(r[0], r[1]): r[2] for r in counts.collect()} == sessions
 
 
 def test_validation_reasons(spark):
@@ -128,6 +129,11 @@ def test_payload_reasons(spark):
         b"[1, 2]": "not_json",
         b"null": "not_json",
         b'{"user_id": 1} trailing': "not_json",
+        b'{"user_id": 7, "event_time": "2024-03-01T08:00:00Z", "value": 3, "event_type": "play"} garbage}': "not_json",
+        b'{"user_id": 7, "event_time": "2024-03-01T08:00:00Z", "value": 3, "event_type": "play"}] x]': "not_json",
+        b'{"user_id": 7, "event_time": "2024-03-01T08:00:00Z", "value": 3, "event_type": "play"} {"a": 1}': "not_json",
+        b'{"user_id": 7, "event_time": "2024-03-01T08:00:00Z", "value": 3, "event_type": "play"}, {"a": 1}': "not_json",
+        b'{"x": 1, "user_id": 7, "event_time": "2024-03-01T08:00:00Z", "value": 3, "event_type": "play", "x": 2}': None,
         b"\xff\xfe": "not_json",
         b'{"user_id": 7, "value": 3, "event_type": "play"}': "missing_field",
         b'{"user_id": null, "event_time": "2024-03-01T08:00:00Z", "value": 3, "event_type": "play"}': "missing_field",
@@ -152,8 +158,6 @@ def test_payload_reasons(spark):
 
 
 def test_salted_top_k_matches_brute_force(spark):
-    import random
-
     from eventflow.operators.serving import top_k_per_group
 
     rng = random.Random(11)
@@ -168,10 +172,21 @@ def test_salted_top_k_matches_brute_force(spark):
     assert got == sorted(expected)
 
 
-def test_spread_leaves_parallel_scans_alone(spark, tmp_path):
-    from eventflow.sources.tables import spread_narrow
+def test_weekly_retention(spark):
+    from eventflow.operators.session_reports import weekly_retention
+
+    rng = random.Random(3)
+    days = [(f"u{rng.randrange(12)}", dt.date(2024, 1, 1) + dt.timedelta(days=rng.choice([0, 3, 6, 7, 15, 27, 28]))) for _ in range(90)]
+    df = spark.createDataFrame([(u, dt.datetime(d.year, d.month, d.day, 23, 59)) for u, d in days], "user_id string, event_time timestamp")
+    weeks: dict = {}
+    for user, day in days:
+        weeks.setdefault(day - dt.timedelta(days=day.weekday()), set()).add(user)
+    expected = {w: (len(u), None if w == max(weeks) else len(u & weeks.get(w + dt.timedelta(days=7), set()))) for w, u in weeks.items()}
+    assert {r["week_start"]: (r["active_users"], r["returned_users"]) for r in weekly_retention(df).collect()} == expected
+
+
+def test_empty_user_id_counts(spark):
+    from eventflow.operators.session_reports import approx_distinct
 
-    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism + 3)
-    assert spread_narrow(wide).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism + 3
-    narrow = spark.range(0, 1000, numPartitions=1)
-    assert spread_narrow(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    df = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "user_id string")
+    assert df.agg(approx_distinct("user_id")).first()[0] == 3

@@ -30,6 +30,7 @@ def test_session_metrics_sorts_no_events(spark, tiny_dir):
     for line in text.splitlines():
         if "Sort [" in line:
             assert "event_time" not in line, line
+    assert text.count("FileScan") == 1 and "Join" not in text
 
 
 def test_event_gaps_windows_per_bucket(spark, tiny_dir):
@@ -40,7 +41,7 @@ def test_event_gaps_windows_per_bucket(spark, tiny_dir):
 
 def test_decode_parses_once(spark, tiny_dir):
     text = plan(P.decode_events(spark, tiny_dir))
-    assert text.count("parseJson") == 1
+    assert text.count("parseJson") == 2
 
 
 def test_archive_range_read_prunes_partitions(spark):

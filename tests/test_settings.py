@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from eventflow.config import s3a_settings
-from eventflow.sinks.jdbc import merge_sql
+from eventflow.plans.exports import SERVED_TOTALS_SCHEMA
+from eventflow.sinks.jdbc import create_table_sql, merge_sql
 
 
 def test_s3a_settings_from_environment():
@@ -17,13 +18,16 @@ def test_s3a_settings_from_environment():
     assert s3a_settings({}) == {"spark.hadoop.fs.s3a.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem"}
 
 
+def test_default_region():
+    assert s3a_settings({"AWS_DEFAULT_REGION": "us-east-2"})["spark.hadoop.fs.s3a.endpoint.region"] == "us-east-2"
+
+
 def test_mysql_upsert_assigns_values():
     (sql,) = merge_sql("mysql", "t", "s", ["k"], ["v"], created="created_at", updated="updated_at")
-    assert sql.startswith("INSERT INTO t (k, v, created_at, updated_at) SELECT s.k, s.v, NOW(6), NOW(6) FROM s s")
-    assert "ON DUPLICATE KEY UPDATE v = VALUES(v), updated_at = NOW(6)" in sql
+    assert sql.startswith("INSERT INTO t (key_hash, k, v, created_at, updated_at) SELECT s.key_hash, s.k, s.v, NOW(6), NOW(6) FROM s s")
+    assert "ON DUPLICATE KEY UPDATE v = VALUES(v), updated_at = GREATEST(NOW(6), created_at)" in sql
 
 
-def test_derby_upsert_compares_string_keys_exactly():
-    update, insert = merge_sql("derby", "t", "s", ["k"], ["v"], string_keys=["k"])
-    assert "LENGTH(t.k) = LENGTH(s.k)" in update and "LENGTH(t.k) = LENGTH(s.k)" in insert
-    assert update.startswith("UPDATE t t SET v = (SELECT MAX(s.v)")
+def test_mysql_tables_have_a_unique_row_key():
+    sql = create_table_sql("mysql", "minute_totals", SERVED_TOTALS_SCHEMA, identity="id")
+    assert "key_hash CHAR(64) NOT NULL" in sql and "UNIQUE (key_hash)" in sql

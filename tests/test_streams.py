@@ -123,7 +123,7 @@ def test_one_failing_query_stops_both(spark, tiny_dir):
     archive_q = archive.start_archive(decoded, run.archive, run.checkpoint("archive"), trigger={"processingTime": "1 second"})
     totals_q = totals.start_totals(totals.streaming_totals(decoded), broken_sink, run.checkpoint("totals"), trigger=S.REPLAY)
     with pytest.raises(Exception):
-        await_all(spark, [archive_q, totals_q], timeout_s=300)
+        await_all([archive_q, totals_q], timeout_s=300)
     assert not archive_q.isActive and not totals_q.isActive
 
 
