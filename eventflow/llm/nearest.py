@@ -87,8 +87,10 @@ class Tree:
             _, cell = heapq.heappop(queue)
             if self.leaf[cell] >= 0:
                 yield self.leaf[cell]
-            for child in self.children[cell]:
-                heapq.heappush(queue, (float(((self.centres[child] - query) ** 2).sum()), child))
+            elif self.children[cell]:
+                away = ((self.centres[self.children[cell]] - query) ** 2).sum(axis=1)
+                for item in zip(away.tolist(), self.children[cell]):
+                    heapq.heappush(queue, item)
 
 
 def rows_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -171,11 +173,6 @@ def nearest(vectors: DataFrame, key: str, vector: str, queries, k: int = 20, set
     turns = np.sort([turn[r["query_id"]][r["leaf"]] for r in true])
     visits = int(turns[min(len(turns) - 1, int(settings.recall * len(turns)))]) + 1 if len(turns) else 1
 
-    @F.arrow_udf("array<int>")
-    def leaves(column: pa.Array) -> pa.Array:
-        lists = [[leaf for _, leaf in zip(range(visits), tree.visits(np.append(q, 0.0)))] for q in rows_of(column)]
-        return pa.array(lists, pa.list_(pa.int32()))
-
     # Leaves share tasks by number; those with many vectors are dealt over several.
     load = placed.groupBy("leaf").count().orderBy("leaf").collect()  # at most one row a leaf of the fitted tree
     bins, at = {}, 0
@@ -186,21 +183,31 @@ def nearest(vectors: DataFrame, key: str, vector: str, queries, k: int = 20, set
             at, total = at + 1, 0
         bins[r["leaf"]] = (at, parts)
         at, total = (at + parts, 0) if parts > 1 else (at, total + r["count"])
-    groups = F.create_map(*[x for leaf, (first, parts) in bins.items() for x in (F.lit(leaf), F.struct(F.lit(first).alias("first"), F.lit(parts).alias("parts")))])
-    none = F.array().cast("array<int>")
-    stored = placed.select("id", "vector", "leaf", none.alias("visits"), groups[F.col("leaf")].alias("g"))
-    stored = stored.select("id", "vector", "leaf", "visits", (F.col("g.first") + F.pmod(F.xxhash64("id"), "g.parts")).alias("task"))
-    wanted = asked.select("id", "vector", leaves("vector").alias("visits")).withColumn("leaf", F.explode("visits"))
-    wanted = wanted.withColumn("g", groups[F.col("leaf")]).where("g is not null")
-    wanted = wanted.select("id", "vector", "visits", F.explode(F.sequence("g.first", F.col("g.first") + F.col("g.parts") - 1)).alias("task"))
-    wanted = wanted.dropDuplicates(["id", "task"]).select("id", "vector", F.lit(-1).alias("leaf"), "visits", F.col("task").cast("long"))
+
+    @F.arrow_udf("visits array<int>, tasks array<int>")
+    def routed(column: pa.Array) -> pa.Array:
+        """The leaves that a query visits, and the tasks that hold them."""
+        visited, tasks = [], []
+        for q in rows_of(column):
+            own = [leaf for _, leaf in zip(range(visits), tree.visits(np.append(q, 0.0))) if leaf in bins]
+            visited.append(own)
+            tasks.append(sorted({bins[leaf][0] + i for leaf in own for i in range(bins[leaf][1])}))
+        kind = pa.list_(pa.int32())
+        return pa.StructArray.from_arrays([pa.array(visited, kind), pa.array(tasks, kind)], ["visits", "tasks"])
+
+    first, parts = (F.element_at(F.array(*[F.lit(bins.get(i, (0, 1))[k]) for i in range(tree.leaves)]), F.col("leaf") + 1) for k in (0, 1))
+    stored = placed.select("id", "vector", "leaf", F.array().cast("array<int>").alias("visits"), (first + F.pmod(F.xxhash64("id"), parts)).alias("task"))
+    wanted = asked.select("id", "vector", routed("vector").alias("r")).select(
+        "id", "vector", F.lit(-1).alias("leaf"), "r.visits", F.explode(F.col("r.tasks").cast("array<long>")).alias("task"))
 
     def search(group: pa.Table) -> pa.Table:
         ids, leaf_of = np.asarray(group["id"]), np.asarray(group["leaf"])
         points, here = rows_of(group["vector"]), leaf_of >= 0
         found = []
         for q in np.flatnonzero(~here):
-            near = here & np.isin(leaf_of, group["visits"][int(q)].as_py())
+            visited = np.zeros(tree.leaves + 1, bool)  # the last is for queries, whose leaf is -1
+            visited[group["visits"][int(q)].values.to_numpy()] = True
+            near = visited[leaf_of]
             found.append((int(ids[q]), *best(ids[near], points[near], ids[q], points[q], k)))
         return pa.Table.from_batches([found_table(found)])
 
