@@ -8,16 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def replace_by_key(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``target`` with every row whose key occurs in ``updates`` replaced by the
-    update, and new keys added.  Applying the same updates again changes
-    nothing.  Both sides are shuffled on the key; no side is broadcast, so the
-    batch may be as large as the table."""
-    keys = list(keys)
-    kept = target.join(updates.select(*keys), on=keys, how="left_anti")
-    return kept.unionByName(updates.select(*target.columns))
-
-
 def changed_by_key(
     old: DataFrame, new: DataFrame, keys: Sequence[str], compare: Sequence[str]
 ) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventflow.plans import streams as S
 from eventflow.plans import streams_sql as Q
+from eventflow.sources.tables import read_table
 from tests.compare import _norm, assert_same, duck
 from tests.conftest import data_root
 
@@ -136,3 +138,13 @@ def test_reconcile_accounts_for_every_batch_event(spark, tables):
         assert r["batch_events"] == all_n and r["batch_total_value"] == all_v
         # what the watermark dropped is at most the late events of the key
         assert 0 <= r["dropped_events"] <= all_n - kept_n
+
+
+def test_archive_runs_after_another_query_failed(spark, tiny_dir, tmp_path):
+    # A stream that fails on purpose must not stop later ones of the session.
+    broken = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    failing = broken.select(F.raise_error(F.lit("made up for the test")).alias("x")).writeStream.format("noop")
+    query = failing.option("checkpointLocation", f"{tmp_path}/checkpoint").start()
+    with pytest.raises(Exception):
+        query.awaitTermination(60)
+    assert S.stream_archive(spark, tiny_dir).count() == read_table(spark, tiny_dir, "event_messages").count()
