@@ -3,9 +3,9 @@
 A document is the set of its runs of five words, and two documents link when
 the Jaccard similarity of their sets is 0.75 or more.  The result is exact.
 
-1. Similar sets must share one of the first quarter of their members in any
+1. Similar sets must share some of the first third of their members, in any
    order that all sets keep to.  With frequent runs last, few other documents
-   do.  Documents that share such a member form clusters.
+   share as many.  Those that do form clusters with whom they share them.
 2. Clusters are compared with signature trees.  A node holds the size range of
    its documents and the union of their members as a bitmap.  Both trees are
    walked at once, and a pair of nodes is dropped when no two of its documents
@@ -32,8 +32,8 @@ from eventflow.llm.components import components
 RUN = 5
 #: Frequent runs that are known as such, at most.  They only set the order.
 FREQUENT = 200_000
-#: Documents of a cluster that are compared in one task.
-BLOCK = 4000
+#: Members of a cluster's sets that are compared in one task, about.
+BLOCK = 1_000_000
 #: First documents of a large cluster that all its blocks meet.
 PIVOTS = 50
 
@@ -57,12 +57,13 @@ def runs(text: str | None) -> np.ndarray:
     data = np.frombuffer(words, np.uint8)
     starts = np.concatenate([[0], np.flatnonzero(data == 32) + 1])
     place = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
-    word = mixed(np.add.reduceat(_OF_BYTE[data] * _OF_PLACE[place % len(_OF_PLACE)], starts))
+    word = mixed(np.add.reduceat(_OF_BYTE[data] * _OF_PLACE[place & 4095], starts))
     n = max(len(word) - RUN + 1, 1)
     out = np.full(n, min(len(word), RUN), np.uint64)
     for k in range(min(RUN, len(word))):
         out += word[k:k + n] * _OF_PLACE[k]
-    return np.unique(mixed(out))
+    out = np.sort(mixed(out))
+    return out[np.append(True, out[1:] != out[:-1])]  # faster than np.unique
 
 
 def similar(shared, a, b):
@@ -70,11 +71,20 @@ def similar(shared, a, b):
     return 100 * shared >= 75 * (a + b - shared)
 
 
+def spare(n):
+    """How many first members a set of ``n`` gives beyond the first that must be shared."""
+    return n // 10
+
+
 def first_members(members: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The members of which a similar set must hold one."""
-    n = len(members) - (3 * len(members) + 3) // 4 + 1 if len(members) else 0
-    last = np.isin(members, frequent, assume_unique=True) if len(frequent) else np.zeros(len(members), bool)
-    return np.concatenate([members[~last], members[last]])[:n]
+    """The first members of a set.
+
+    If a similar set has ``m`` members, the two share ``spare(m)`` or
+    ``spare(n)`` of their first members, the smaller of them, and at least one.
+    """
+    n = len(members)
+    last = frequent[np.searchsorted(frequent[:-1], members)] == members if len(frequent) else np.zeros(n, bool)
+    return np.concatenate([members[~last], members[last]])[:n - (3 * n + 3) // 4 + max(spare(n), 1)]
 
 
 def frequent_runs(docs: DataFrame) -> np.ndarray:
@@ -91,27 +101,44 @@ def frequent_runs(docs: DataFrame) -> np.ndarray:
     return np.sort(np.asarray(most, np.int64).view(np.uint64))
 
 
-def describe(text: Column, frequent: np.ndarray) -> Column:
-    """A struct of the set's size ``n``, its digest, and its ``first`` members."""
+def describe(text: Column) -> Column:
+    """A struct of the set's size ``n`` and its digest."""
+
+    @F.arrow_udf("n int, digest binary")
+    def run(column: pa.Array) -> pa.Array:
+        found = [runs(text) for text in column.to_pylist()]
+        digests = [hashlib.blake2b(members.tobytes(), digest_size=16).digest() for members in found]
+        return pa.StructArray.from_arrays([pa.array([len(m) for m in found], pa.int32()), pa.array(digests, pa.binary())], ["n", "digest"])
+
+    return run(text)
+
+
+def firsts(text: Column, frequent: np.ndarray) -> Column:
+    """The first members of the set of ``text``."""
 
-    @F.arrow_udf("n int, digest binary, first array<long>")
+    @F.arrow_udf("array<long>")
     def run(column: pa.Array) -> pa.Array:
-        sizes, digests, firsts = [], [], []
-        for text in column.to_pylist():
-            members = runs(text)
-            sizes.append(len(members))
-            digests.append(hashlib.blake2b(members.tobytes(), digest_size=16).digest())
-            firsts.append(first_members(members, frequent).view(np.int64))
-        first = list_array(np.concatenate([np.empty(0, np.int64), *firsts]), [len(x) for x in firsts])
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()), first], ["n", "digest", "first"])
+        found = [first_members(runs(text), frequent).view(np.int64) for text in column.to_pylist()]
+        return list_array(np.concatenate([np.empty(0, np.int64), *found]), [len(x) for x in found])
 
     return run(text)
 
 
+def packed(members: np.ndarray) -> bytes:
+    """Five bytes of each hash: enough to tell two documents' members apart."""
+    return members.view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 5, 8), np.uint8)
+    out[:, 3:] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return out.view(np.uint64).ravel() >> np.uint64(24)
+
+
 def sets(text: Column) -> Column:
     @F.arrow_udf("binary")
     def run(column: pa.Array) -> pa.Array:
-        return pa.array([runs(t).tobytes() for t in column.to_pylist()], pa.binary())
+        return pa.array([packed(runs(t)) for t in column.to_pylist()], pa.binary())
 
     return run(text)
 
@@ -214,7 +241,7 @@ def compare(group: pa.Table) -> pa.Table:
     ``part`` is where a document is known to belong.  Visitors meet those at home.
     """
     rows, known = np.asarray(group["row"]), np.asarray(group["part"])
-    members = [np.frombuffer(m, np.uint64) for m in group["members"].to_pylist()]
+    members = [unpacked(m) for m in group["members"].to_pylist()]
     root_of = np.unique(known, return_inverse=True)[1]
     before, visits = root_of.copy(), np.asarray(group["visits"].combine_chunks().cast(pa.int8())).astype(bool)
     apart = visits.any() and group["second"][0].as_py()
@@ -235,24 +262,29 @@ def near_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     """
     docs = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
     docs = docs.withColumn("row", F.xxhash64("id", "text"))
-    described = docs.select("id", "row", describe(F.col("text"), frequent_runs(docs)).alias("d")).select("id", "row", "d.*")
+    described = docs.select("id", "row", describe(F.col("text")).alias("d")).select("id", "row", "d.*")
     described = saved(described, "text-sets")
     full = described.where("n > 0")
-    # Rows that share a first member with a smaller row are tied to it.
-    shared = full.select("row", F.explode("first").alias("member"))
+    # Only rows that share enough first members with others can have a similar one.
+    shared = docs.select("row", F.explode(firsts(F.col("text"), frequent_runs(docs))).alias("member"))
+    shared = shared.withColumn("holders", F.count("*").over(Window.partitionBy("member"))).where("holders > 1")
+    shared = shared.groupBy("row").agg(F.collect_list("member").alias("members")).join(full.select("row", "n"), "row")
+    least = F.greatest(F.floor(F.ceil(F.col("n") * 0.75) / 10), F.lit(1))
+    shared = saved(shared.where(F.size("members") >= least).select("row", "members"), "text-shared").select("row", F.explode("members").alias("member"))
+    # Those that share a first member with a smaller row are tied to it.
     shared = shared.withColumn("least", F.min("row").over(Window.partitionBy("member"))).where("row <> least")
-    same = full.groupBy("digest").agg(F.min("row").alias("stand_in"))
+    same = full.groupBy("digest").agg(F.min("row").alias("stand_in"), F.first("n").alias("n"))
     tied = saved(shared.select("row", "least").distinct(), "text-ties")
     clusters = components(tied).select(F.col("id").alias("row"), F.col("component").alias("cluster"))
     clusters = saved(clusters.union(clusters.select("cluster", "cluster")).distinct(), "text-clusters")
     # One document stands for all that have the same set.
-    first = clusters.join(same, F.col("row") == F.col("stand_in"), "left_semi")
-    size = first.groupBy("cluster").agg(F.count("*").alias("size")).where("size > 1")
-    placed = first.join(size, "cluster").withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
+    first = clusters.join(same.select(F.col("stand_in").alias("row"), "n"), "row")
+    size = first.groupBy("cluster").agg(F.count("*").alias("size"), F.sum("n").alias("volume")).where("size > 1")
+    placed = first.drop("n").join(size, "cluster").withColumn("blocks", F.ceil(F.col("volume") / BLOCK).cast("int"))
     texts = docs.select("row", "text").join(placed, "row").dropDuplicates(["row"])
     texts = saved(texts.select("row", "cluster", "size", "blocks", sets(F.col("text")).alias("members")), "text-members")
     # Small clusters share groups; a large one has a group for each block.
-    n_groups = max(1, texts.count() // 1000)
+    n_groups = 1 + (texts.agg(F.sum(F.octet_length("members"))).first()[0] or 0) // (5 * BLOCK // 4)
     home = F.when(F.col("blocks") > 1, F.pmod(F.xxhash64("row"), "blocks")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(n_groups)))
     owner = F.when(F.col("blocks") > 1, F.col("cluster"))
     texts = texts.withColumn("home", home.cast("int")).withColumn("owner", owner)
@@ -267,11 +299,12 @@ def near_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     if not large.isEmpty():
         part = components(links).select(F.col("id").alias("row"), F.col("component").alias("reached"))
         large = large.join(part, "row", "left").withColumn("part", F.coalesce("reached", "row")).withColumn("second", F.lit(True))
-        main = large.groupBy("cluster", "part").agg(F.count("*").alias("n")).groupBy("cluster").agg(F.max_by("part", F.struct("n", "part")).alias("main"))
-        others = elsewhere(large.join(main, "cluster").where("part <> main")).withColumn("visits", F.lit(True))
+        main = large.groupBy("cluster", "part").agg(F.count("*").alias("n")).groupBy("cluster").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("parts"))
+        large = large.join(main.where("parts > 1"), "cluster")  # others are connected already
+        others = elsewhere(large.where("part <> main")).withColumn("visits", F.lit(True))
         again = large.select(columns).union(others.select(columns)).groupBy("owner", "home").applyInArrow(compare, LINKS)
         links = links.union(saved(again, "text-links"))
-    stands = full.join(same, "digest").select(F.col("row").alias("a"), F.col("stand_in").alias("b"))
+    stands = full.join(same.drop("n"), "digest").select(F.col("row").alias("a"), F.col("stand_in").alias("b"))
     reach = components(links.union(stands.where("a <> b"))).withColumnRenamed("id", "row")
     rows = described.select("id", "row", "n").join(reach, "row", "left").withColumn("part", F.coalesce("component", "row"))
     smallest = rows.groupBy("part").agg(F.min("id").alias("component"))

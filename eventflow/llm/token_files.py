@@ -128,7 +128,7 @@ class Segment:
 
 
 #: Distinct words whose ids a worker keeps.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 1_000_000
 #: Texts encoded at a time, which bounds the words held at once.
 AT_ONCE = 250
 
@@ -157,7 +157,7 @@ class SpacedEncoder:
 
     def _learn(self, units: set[str]) -> None:
         # Lower case may bring in marks that are no letters.
-        letters = lambda s: s.isalpha() and unicodedata.normalize("NFC", s).lower().isalpha()
+        letters = lambda s: s.isalpha() and (s.isascii() or unicodedata.normalize("NFC", s).lower().isalpha())
         stems = {u: s if letters(s := u.rstrip(",.")) else "" for u in units}
         plain = list({s for s in stems.values() if s}.difference(self.words))
         rows = [plain[at:at + 200] for at in range(0, len(plain), 200)]

@@ -32,7 +32,7 @@ def expected(texts: dict) -> dict:
     return {i: (len(s), low.get(i, i)) for i, s in sets.items()}
 
 
-@pytest.mark.parametrize("block", [4000, 12])
+@pytest.mark.parametrize("block", [1_000_000, 1500])
 def test_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(near_texts, "BLOCK", block)
     monkeypatch.setattr(near_texts, "PIVOTS", 2)
