@@ -112,7 +112,9 @@ def mix(
 
     A document is taken whole, up to ``most`` times.  Within
     ``block_words`` of where a source's target ends, long documents are tried
-    first, so that short ones fill what is left.
+    first, so that short ones fill what is left.  Unused ones from the rest of
+    the source then fill the gap that a long text leaves there; it ends less
+    than twice as long as the shortest document still unused.
     A null text has no words, a null source is a source of its own, and rows
     that share a ``doc_id`` are drawn apart.
 
@@ -125,12 +127,14 @@ def mix(
         F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("document"), F.col("source").alias("source"),
         F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("name"),
         size.alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("order"),
-    ).withColumn("bin", F.pmod("order", F.lit(BINS)))
+    ).withColumn("bin", F.pmod("order", F.lit(BINS))).withColumn("digits", F.length(F.bin("size")))
 
-    bins = rows.groupBy("name", "bin").agg(F.sum("size").alias("words"), F.first("source").alias("source"))
+    sizes = [F.sum("size").alias("words"), F.max("size").alias("longest")]
+    parts = rows.groupBy("name", "bin", "digits").agg(*sizes, F.first("source").alias("source"))
+    bins = parts.groupBy("name", "bin").agg(F.sum("words").alias("words"), F.max("longest").alias("longest"), F.first("source").alias("source"))
     before = Window.partitionBy("name").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     bins = bins.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
-    sources = bins.groupBy("name").agg(F.sum("words").alias("words"), F.first("source").alias("source"))
+    sources = bins.groupBy("name").agg(F.sum("words").alias("words"), F.max("longest").alias("longest"), F.first("source").alias("source"))
     blocks_of = lambda words: F.ceil(words / block_words).cast("long")
     sources = (
         sources.join(targets(sources.select("source", "words"), weights, share, most).select(
@@ -146,27 +150,45 @@ def mix(
         .withColumn("end", F.col("end") + F.col("before"))
         .withColumn("start", F.col("end") - F.col("size"))
     )
-    facts = sources.select("name", F.col("words").alias("source_size"), "target", "passes", "rest")
+    facts = sources.select("name", F.col("words").alias("source_size"), "target", "passes", "rest", "longest")
     ends = split_counts(sources.select("name", "blocks"), levels, seed)
 
-    # The documents within a block of words of the border: at most one a word.
+    # What is missing before the border is at most a block and the longest document.  So many words of later documents
+    # are at hand for it, from the source's end on, for each number of binary digits that sizes have.
     surely = F.col("end") <= F.col("rest") - block_words
-    at_border = (F.col("size") > 0) & ~surely & (F.col("start") < F.col("rest") + block_words)
+    near = F.col("start") < F.col("rest") + block_words
+    from_end = lambda *keys: Window.partitionBy("name", *keys).rowsBetween(Window.unboundedPreceding, -1)
+    after = F.coalesce(F.sum("words").over(from_end("digits").orderBy(F.desc("bin"))), F.lit(0))
+    after_in_bin = F.coalesce(F.sum("size").over(from_end("bin", "digits").orderBy(F.desc("start"))), F.lit(0))
+    at_hand = near | (F.col("after") < F.col("longest") + block_words)
+    unused = (
+        placed.select("name", "bin", "digits", "start", "end", "size").join(facts, "name").where((F.col("size") > 0) & ~surely)
+        .join(parts.select("name", "bin", "digits", after.alias("after")), ["name", "bin", "digits"]).where(at_hand)
+        .withColumn("after", F.col("after") + after_in_bin).where(at_hand)
+        .groupBy("name", "rest", near.alias("near"), "size").agg(F.sort_array(F.collect_list("start"), asc=False).alias("starts"))
+    )
+
+    def take(a: Column, d: Column) -> Column:
+        n = F.least(F.size(d["starts"]), F.floor(a["room"] / d["size"])).cast("int")
+        last = F.struct(d["near"].alias("near"), d["size"].alias("size"), F.get(d["starts"], n - 1).alias("start"))
+        return F.struct((a["room"] - n * d["size"]).alias("room"), F.when(n > 0, F.concat(a["out"], F.array(last))).otherwise(a["out"]).alias("out"))
+
+    none = F.array().cast("array<struct<near:boolean,size:bigint,start:bigint>>")
     border = (
-        placed.select("name", "start", "end", "size").join(facts, "name").where(at_border).groupBy("name", "rest")
-        .agg(F.sort_array(F.collect_list(F.struct("size", "start")), asc=False).alias("next"))
-        .select("name", F.aggregate(
-            "next", F.struct((F.col("rest") - F.array_min(F.transform("next", lambda d: d["start"]))).alias("room"), F.array().cast("array<long>").alias("out")),
-            lambda a, d: F.when(d["size"] <= a["room"], F.struct(
-                (a["room"] - d["size"]).alias("room"), F.concat(a["out"], F.array(d["start"])).alias("out"))).otherwise(a),
-            lambda a: a["out"]).alias("fill"))
+        unused.groupBy("name", "rest")
+        .agg(F.sort_array(F.collect_list(F.struct("near", "size", "starts")), asc=False).alias("next"), F.min(F.array_min("starts")).alias("gap"))
+        .select("name", "gap", F.aggregate("next", F.struct((F.col("rest") - F.col("gap")).alias("room"), none.alias("out")), take, lambda a: a["out"]).alias("fill"))
     )
     sources = facts.join(ends, "name").join(border, "name", "left")
-    in_rest = surely | (F.col("size") > 0) & F.coalesce(F.array_contains("fill", F.col("start")), F.lit(False))
+    fills = F.exists("fill", lambda f: (f["near"] == near) & (f["size"] == F.col("size")) & (f["start"] <= F.col("start")))
+    in_rest = surely | (F.col("size") > 0) & F.coalesce(fills, F.lit(False))
+    # Documents from beyond the border are spread over the gap.
+    spread = F.col("gap") + F.pmod(F.xxhash64("order"), F.greatest(F.col("rest") - F.col("gap"), F.lit(1)))
+    place = F.when(F.col("start") < F.col("rest"), F.col("start")).otherwise(spread)
     last_block = F.greatest(blocks_of(F.col("rest")) - 1, F.lit(0))
-    block = F.floor(F.col("start") / block_words)
+    block = lambda at: F.floor(at / block_words)
     copies = F.col("passes") + in_rest.cast("long")
-    rank = lambda c: c * blocks_of(F.col("source_size")) + F.when(c < F.col("passes"), F.least(block, blocks_of(F.col("source_size")) - 1)).otherwise(F.least(block, last_block))
+    rank = lambda c: c * blocks_of(F.col("source_size")) + F.when(c < F.col("passes"), F.least(block(F.col("start")), blocks_of(F.col("source_size")) - 1)).otherwise(F.least(block(place), last_block))
     shard = lambda c: F.least(F.size(F.filter("ends", lambda e: e <= rank(c))), F.lit(2**levels - 1))
     numbers = F.when(copies > 0, F.sequence(F.lit(0).cast("long"), copies - 1)).otherwise(F.array().cast("array<long>"))
     return placed.join(sources, "name").select(

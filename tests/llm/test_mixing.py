@@ -71,6 +71,16 @@ def test_odd_rows(spark):
     assert mixing.mix(df.limit(0)).collect() == []
 
 
+def test_short_documents_fill_the_gap_of_a_long_one(spark):
+    rows = [(100 * s + i, f"s{s:02}", "w " * (1 + i % 20)) for s in range(12) for i in range(100)]
+    rows += [(5000 + s, f"s{s:02}", "w " * 1000) for s in range(12)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = mixing.mix(df, weights=(1,), levels=2, block_words=50).collect()
+    for s in range(12):
+        of = [r for r in found if r["document"]["source"] == f"s{s:02}"]
+        assert abs(sum(r["taken"] for r in of) - of[0]["target"]) <= 1
+
+
 def test_documents(spark, small_dir):
     found = queries.source_mix(spark, small_dir).toPandas()
     assert (found.taken <= 2 * found["size"]).all()
