@@ -3,11 +3,11 @@
 Strict patterns find e-mail addresses, IP addresses, card numbers and phone
 numbers.  These are seeds: the words before them become context patterns, and
 looser look-alikes (an address written with "(at)", a number without a plus)
-are held against those.  A context counts as much as the share of sure
-identifiers of one kind among all that follows it, and an instance as much as
-its best context.  Scores go back and forth between the two, so an instance
-found in one context makes its other contexts stronger.  Look-alikes that
-contexts are sure of are added to the seeds.
+are held against those.  A context counts as much as the share of known
+identifiers of one kind among all that follows it.  Look-alikes that a sure
+context precedes are added to the seeds.  Scores go back and forth between the
+two, so an instance found in one context makes its other contexts stronger;
+one that only unsure contexts precede supports none of them.
 
 All steps are Spark SQL expressions, and texts are searched once.
 """
@@ -116,23 +116,26 @@ def look_for(docs: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def score_contexts(instances: DataFrame) -> DataFrame:
-    """The contexts (``context``, ``kind``) that sure identifiers of one kind follow.
+    """The contexts (``context``, ``kind``) that known identifiers of one kind follow.
 
-    ``instances`` has ``context``, ``kind``, ``value`` and ``seed``.
+    ``instances`` has ``context``, ``kind``, ``value`` and ``seed``.  A look-alike
+    counts ``SURE`` once a context is sure of it, and nothing before, so no
+    context rests on its own guess.
     """
-    uses = instances.where("context <> ''").groupBy("context", "kind", "value").agg(F.max("seed").alias("seed"), F.count("*").alias("n"))
+    uses = instances.where("context <> ''").groupBy("context", "kind", "value").agg(F.max("seed").alias("seed"))
     scored = uses.withColumn("score", F.col("seed").cast("double"))
-    for _ in range(ROUNDS):
+    for i in range(ROUNDS):
         by_kind = scored.groupBy("context", "kind").agg(F.sum("score").alias("known"), F.count("*").alias("all"))
         totals = by_kind.groupBy("context").agg(F.sum("all").alias("total"))
         contexts = (
             by_kind.where(F.col("known") >= LEAST_SEEDS).join(totals, "context")
-            .select("context", "kind", (F.col("known") / F.col("total")).alias("confidence"))
+            .where(F.col("known") >= SURE * F.col("total")).select("context", "kind")
         )
-        best = uses.join(contexts, ["context", "kind"]).groupBy("kind", "value").agg(F.max("confidence").alias("confidence"))
-        score = F.when(F.col("seed"), 1.0).otherwise(F.coalesce("confidence", F.lit(0.0)))
-        scored = uses.join(best, ["kind", "value"], "left").select("context", "kind", "value", "seed", score.alias("score"))
-    return contexts.where(F.col("confidence") >= SURE).select("context", "kind")
+        if i < ROUNDS - 1:
+            found = uses.where("not seed").join(contexts, ["context", "kind"], "left_semi").select("kind", "value", F.lit(SURE).alias("found")).distinct()
+            score = F.when(F.col("seed"), 1.0).otherwise(F.coalesce("found", F.lit(0.0)))
+            scored = uses.join(found, ["kind", "value"], "left").select("context", "kind", "value", "seed", score.alias("score"))
+    return contexts
 
 
 def find(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -62,6 +62,17 @@ def test_contexts_bring_in_unseen_identifiers(spark):
     assert all(not rows[i]["added"] for i in range(90)) and rows[0]["clean"] == "please call me at <phone> today"
 
 
+def added_to(spark, texts: list[str]) -> set[int]:
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r[0] for r in pii.find(df).where(F.size("added") > 0).select("document.doc_id").collect()}
+
+
+def test_look_alikes_do_not_support_their_own_context(spark):
+    # Numbers made up for the test: phone numbers and order numbers after the same words.
+    texts = [f"see the number +1 (555) 010-{i:04}" for i in range(5)] + [f"see the number {5550000 + i}" for i in range(7)]
+    assert added_to(spark, texts) == set()
+
+
 def test_documents(spark, small_dir):
     texts = {r["doc_id"]: r["text"] for r in documents(spark, small_dir).collect()}
     for r in queries.personal_data(spark, small_dir).collect():
