@@ -84,12 +84,12 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def span(kind: Column | str, m: Column, seed: bool) -> Column:
-    """A match with its kind's number and its context, the last two words before it."""
+    """A match with its kind's number and its contexts, the last two words before it and the last one."""
     number = F.lit(KINDS.index(kind)) if isinstance(kind, str) else kind
-    words = F.regexp_extract(F.lower(m["before"]), r"(\S{1,30}\s+\S{1,30})\s*$", 1)
+    words = lambda pattern: F.regexp_replace(F.regexp_extract(F.lower(m["before"]), rf"({pattern})\s*$", 1), r"\s+", " ")
     return F.struct(
         m["start"].alias("start"), number.alias("kind"), m["end"].alias("end"), F.lit(seed).alias("seed"),
-        F.regexp_replace(words, r"\s+", " ").alias("context"), F.lower(F.regexp_replace(m["value"], "[ -]", "")).alias("value"),
+        F.array(words(r"\S{1,30}\s+\S{1,30}"), words(r"\S{1,30}")).alias("contexts"), F.lower(F.regexp_replace(m["value"], "[ -]", "")).alias("value"),
     )
 
 
@@ -118,9 +118,9 @@ def look_for(docs: DataFrame, keep: list[str]) -> DataFrame:
 def score_contexts(instances: DataFrame) -> DataFrame:
     """The contexts (``context``, ``kind``) that known identifiers of one kind follow.
 
-    ``instances`` has ``context``, ``kind``, ``value`` and ``seed``.  A look-alike
-    counts ``SURE`` once a context is sure of it, and nothing before, so no
-    context rests on its own guess.
+    ``instances`` has ``context``, ``kind``, ``value`` and ``seed``, a row for
+    each context of an instance.  A look-alike counts ``SURE`` once a context
+    is sure of it, and nothing before, so no context rests on its own guess.
     """
     uses = instances.where("context <> ''").groupBy("context", "kind", "value").agg(F.max("seed").alias("seed"))
     scored = uses.withColumn("score", F.col("seed").cast("double"))
@@ -147,12 +147,12 @@ def find(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     ``end``, in code points, end exclusive.
     """
     found = saved(look_for(docs, keep or docs.columns), "personal-data")
-    instances = found.select("row", F.explode(F.concat("sure", "loose")).alias("span")).select("row", "span.*")
+    instances = found.select("row", F.explode(F.concat("sure", "loose")).alias("span")).select("row", "span.*").withColumn("context", F.explode("contexts"))
     contexts = score_contexts(instances)
     place = lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
     added = (
         instances.where("not seed and context <> ''").join(contexts, ["context", "kind"], "left_semi")
-        .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("added"))
+        .groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "kind", "end"))).alias("added"))
     )
     none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)")
     return found.join(added, "row", "left").select(

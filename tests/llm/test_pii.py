@@ -73,6 +73,12 @@ def test_look_alikes_do_not_support_their_own_context(spark):
     assert added_to(spark, texts) == set()
 
 
+def test_a_label_is_a_context_after_any_word_or_none(spark):
+    # Names and numbers made up for the test.
+    texts = [f"name{i} Tel: +1 (555) 010-{i:04}" for i in range(20)] + ["Tel: 555 010 9999", "someone Tel: 555 010 9998", "item 555 010 9997"]
+    assert added_to(spark, texts) == {20, 21}
+
+
 def test_documents(spark, small_dir):
     texts = {r["doc_id"]: r["text"] for r in documents(spark, small_dir).collect()}
     for r in queries.personal_data(spark, small_dir).collect():
