@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bytes of a chunk; between the bounds, one byte in 64 ends it.
+#: Bytes of a chunk, but for shorter texts; between the bounds, one byte in 64 ends it.
 LEAST, MOST, ENDS = 24, 512, 64
 
 _GEAR = np.random.default_rng(32).integers(0, 2**32, 256, np.uint32)
@@ -33,7 +33,11 @@ def gear(data: np.ndarray) -> np.ndarray:
 
 
 def chunk_ends(data: bytes) -> list[int]:
-    """Where the chunks of a UTF-8 text end.  No chunk ends within a character."""
+    """Where the chunks of a UTF-8 text end.  No chunk ends within a character.
+
+    A last piece under ``LEAST`` bytes joins the chunk before it; if both are
+    too long for one, that chunk gives it bytes instead.
+    """
     raw = np.frombuffer(data, np.uint8)
     starts = np.append((raw & 0xC0) != 0x80, True)[1:]  # whether a character starts after each byte
     ends, last = [], 0
@@ -43,9 +47,18 @@ def chunk_ends(data: bytes) -> list[int]:
             while not starts[last - 1]:
                 last -= 1
             ends.append(last)
-        if end - last >= LEAST or end == len(data) > last:
+        if end - last >= LEAST:
             ends.append(end)
             last = end
+    if last < len(data):
+        if ends:
+            ends.pop()
+        if len(data) - (ends[-1] if ends else 0) > MOST:
+            last = len(data) - LEAST
+            while not starts[last - 1]:
+                last -= 1
+            ends.append(last)
+        ends.append(len(data))
     return ends
 
 

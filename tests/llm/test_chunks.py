@@ -32,6 +32,16 @@ def test_gear_and_bounds():
         assert all(len(p) <= chunks.MOST for p in pieces) and all(len(p) >= chunks.LEAST for p in pieces[:-1])
 
 
+def test_no_short_ending_stands_alone():
+    rng = random.Random(6)
+    texts = [sentence(rng, rng.randrange(5, 200)) + "." for _ in range(500)] + ["x" * n for n in range(1, 1100)] + ["🙂" * n for n in range(1, 300)]
+    for data in map(str.encode, texts):
+        ends = chunks.chunk_ends(data)
+        pieces = [data[a:b] for a, b in zip([0, *ends], ends)]
+        assert b"".join(pieces) == data and all(p.decode() for p in pieces)
+        assert all(min(chunks.LEAST, len(data)) <= len(p) <= chunks.MOST for p in pieces)
+
+
 def test_repeats_go_and_the_first_stays(spark):
     rng = random.Random(4)
     passage = sentence(rng, 90)
