@@ -94,12 +94,16 @@ def assign_sessions(
     time: str,
     gap_seconds: int = DEFAULT_GAP_SECONDS,
     bucket_seconds: int | None = None,
+    number: DataFrame | None = None,
 ) -> DataFrame:
-    """``events`` (rows with a null key or time dropped) plus ``session_id``."""
+    """``events`` (rows with a null key or time dropped) plus ``session_id``.
+
+    With ``number``, some of the events in any form, only those are returned;
+    the sessions are still those of all ``events``."""
     bucket = _check(gap_seconds, bucket_seconds)
-    bucketed = _bucketed(events, key, time, bucket)
-    summary = session_buckets(bucketed, key, time, gap_seconds).select(key, _B, "session_id")
-    return bucketed.join(summary, [key, _B]).select(*events.columns, "session_id")
+    summary = session_buckets(_bucketed(events, key, time, bucket), key, time, gap_seconds).select(key, _B, "session_id")
+    rows = events if number is None else number
+    return _bucketed(rows, key, time, bucket).join(summary, [key, _B]).select(*rows.columns, "session_id")
 
 
 def sequence_events(

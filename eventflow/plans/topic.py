@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.config import run_dir, use_utc
-from eventflow.operators import serving
+from eventflow.operators import serving, session_store
 from eventflow.operators import sessions as S
 from eventflow.operators import topic as T
+from eventflow.sinks.parquet import write_partitioned
 from eventflow.sources.tables import read_table
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The topic dump, spread over the cluster when stored as one row group
-    (decoding JSON is the costly step of every job here)."""
+    """The topic dump."""
     use_utc(spark)
     return read_table(spark, tables_dir, "event_messages")
 
@@ -96,6 +96,22 @@ def sessions_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def device_session_changes(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Bring a store of device sessions up to date day by day, and report what each day's messages changed.
+
+    A load holds the messages of one broker date.  The store is a new folder by
+    default; with a given one, its earlier loads are run again and stay as they
+    were."""
+    run = run_dir(spark, "device-sessions")
+    path = store or f"{run}/log"
+    arrived = T.valid_decoded(messages(spark, tables_dir), keep=("timestamp",)).withColumn("load_date", F.to_date("timestamp"))
+    write_partitioned(arrived.select("user_id", "event_time", "event_type", "value", "load_date"), f"{run}/arrived", ["load_date"])
+    arrived = spark.read.parquet(f"{run}/arrived")
+    for (day,) in sorted(arrived.select("load_date").distinct().collect()):
+        session_store.load_sessions(arrived.where(F.col("load_date") == F.lit(day)), path, day)
+    return session_store.session_changes(spark, path)
+
+
 def latest_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten serving-table rows with the latest window start."""
     return serving.latest_windows(minute_totals(spark, tables_dir))

@@ -19,6 +19,13 @@ WEB_EVENTS_SCHEMA = T.StructType([
     T.StructField("event_time", T.StringType()),
 ])
 
+# Page and referrer of the click log's view events, unique on event_id.
+PAGE_VIEWS_SCHEMA = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("page", T.StringType()),
+    T.StructField("referrer", T.StringType()),
+])
+
 # A message topic with the columns of Spark's Kafka source.
 EVENT_MESSAGES_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -66,6 +73,7 @@ USER_OUTCOMES_SCHEMA = T.StructType([
 
 SCHEMAS = {
     "web_events": WEB_EVENTS_SCHEMA,
+    "page_views": PAGE_VIEWS_SCHEMA,
     "event_messages": EVENT_MESSAGES_SCHEMA,
     "minute_totals": MINUTE_TOTALS_SCHEMA,
     "session_history": SESSION_HISTORY_SCHEMA,

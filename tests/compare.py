@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("web_events", "event_messages", "minute_totals", "session_history", "user_outcomes")
+TABLES = ("web_events", "page_views", "event_messages", "minute_totals", "session_history", "user_outcomes")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
