@@ -81,11 +81,17 @@ def event_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def partition_profile(spark: SparkSession, tables_dir: str, partitions: int = 4) -> DataFrame:
-    """Rows per partition after a round-robin redistribution into ``partitions``."""
-    spread = click_log(spark, tables_dir).select("event_id").repartition(partitions)
-    return spread.groupBy(F.spark_partition_id().alias("partition_id")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
+    """Rows per partition after dealing all rows evenly over ``partitions``.
+
+    Each file's rows are numbered on from those of the files before it, so even
+    a few rows in as many files reach every partition."""
+    rows = click_log(spark, tables_dir).select(F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row a part of the input
+    counts = rows.groupBy("part").agg(F.count("*").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    # A place counts from the start of its part in the lower 33 bits.
+    number = F.col("before") + F.col("place").bitwiseAND(2**33 - 1)
+    spread = rows.join(counts, "part").repartitionById(partitions, F.pmod(number, F.lit(partitions)).cast("int"))
+    return spread.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count("*").alias("rows"))
 
 
 def quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -24,10 +24,15 @@ from eventflow.sources.tables import read_table
 from eventflow.sources.topic import file_topic_stream, replay_topic
 from eventflow.streaming import archive as A
 from eventflow.streaming import totals as TT
+from eventflow.streaming.live import start_live
+from eventflow.streaming.play_time import play_times
 from eventflow.streaming.sessions import streaming_sessions as session_stream
 from eventflow.streaming.supervise import await_all, start_with_partitions
 
+#: Micro-batches of a replay, at least; a larger topic gets more of them.
 REPLAY_CHUNKS = 6
+#: Messages of one micro-batch, about, for each core.
+BATCH_MESSAGES = 1_000_000
 REPLAY = {"availableNow": True}
 
 
@@ -62,10 +67,12 @@ def files_per_batch(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def new_run(spark: SparkSession, tables_dir: str, name: str, chunks: int = REPLAY_CHUNKS) -> Run:
+def new_run(spark: SparkSession, tables_dir: str, name: str) -> Run:
     """A fresh run folder holding the topic dump as replay files."""
     use_utc(spark)
     run = Run(run_dir(spark, name))
+    messages = read_table(spark, tables_dir, "event_messages").count()
+    chunks = max(REPLAY_CHUNKS, -(-messages // (BATCH_MESSAGES * files_per_batch(spark))))
     replay(spark, tables_dir, run, 0, chunks - 1, chunks)
     return run
 
@@ -76,9 +83,12 @@ def replay(spark: SparkSession, tables_dir: str, run: Run, first: int, last: int
     replay_topic(dump, run.topic, chunks, first, last, files_per_chunk=files_per_batch(spark))
 
 
+def topic_stream(spark: SparkSession, run: Run) -> DataFrame:
+    return file_topic_stream(spark, run.topic, max_files_per_trigger=files_per_batch(spark))
+
+
 def decoded_stream(spark: SparkSession, run: Run) -> DataFrame:
-    stream = file_topic_stream(spark, run.topic, max_files_per_trigger=files_per_batch(spark))
-    return decode_messages(stream)
+    return decode_messages(topic_stream(spark, run))
 
 
 def run_archive(spark: SparkSession, run: Run) -> None:
@@ -124,10 +134,12 @@ def archive_compaction_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.compact_daily(spark, A.read_archive(spark, run.archive), f"{run.root}/archive-daily")
 
 
-def run_totals(spark: SparkSession, run: Run, serving: jdbc.Upsert | None = None) -> None:
-    totals = TT.streaming_totals(decoded_stream(spark, run))
+def run_totals(
+    spark: SparkSession, run: Run, serving: jdbc.Upsert | None = None, totals: DataFrame | None = None, compact_every: int | None = None,
+) -> None:
     q = TT.start_totals(
-        totals, TT.TotalsSink(run.changelog, serving), run.checkpoint("totals"), trigger=REPLAY,
+        TT.streaming_totals(decoded_stream(spark, run)) if totals is None else totals,
+        TT.TotalsSink(run.changelog, serving, compact_every), run.checkpoint("totals"), trigger=REPLAY,
         state_partitions=files_per_batch(spark),
     )
     await_all([q])
@@ -140,21 +152,35 @@ def stream_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TT.latest_totals(spark, run.changelog)
 
 
+def stream_unique_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final streamed totals per minute, device and type, with messages that were sent again counted once."""
+    run = new_run(spark, tables_dir, "unique-totals")
+    run_totals(spark, run, totals=TT.unique_totals(topic_stream(spark, run)))
+    return TT.latest_totals(spark, run.changelog)
+
+
+def totals_log_compaction(spark: SparkSession, tables_dir: str, every: int = 2) -> DataFrame:
+    """The streamed totals from a log that is compacted every few batches, read from snapshot and tail."""
+    run = new_run(spark, tables_dir, "compacted-totals")
+    run_totals(spark, run, compact_every=every)
+    return TT.latest_totals(spark, run.changelog)
+
+
+def stream_play_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each device plays media, from every play to the event that ends it."""
+    run = new_run(spark, tables_dir, "play-time")
+    return appended(spark, run, play_times(decoded_stream(spark, run)), "play-times")
+
+
 def serving_totals(spark: SparkSession, tables_dir: str, run: Run) -> jdbc.Upsert:
     return E.load_minute_totals(spark, tables_dir, run.db)
 
 
-def upserted(spark: SparkSession, tables_dir: str) -> tuple[Run, jdbc.Upsert]:
-    """A run of the stream that upserted every batch into the totals serving table."""
+def stream_window_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The totals serving table after the stream upserted every batch into it."""
     run = new_run(spark, tables_dir, "window-upsert")
     serving = serving_totals(spark, tables_dir, run)
     run_totals(spark, run, serving)
-    return run, serving
-
-
-def stream_window_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The totals serving table after the stream upserted every batch into it."""
-    _, serving = upserted(spark, tables_dir)
     return jdbc.read(spark, serving.db, serving.table, split_by="id").select(*E.SERVED_TOTALS_SCHEMA.fieldNames())
 
 
@@ -166,13 +192,8 @@ def stream_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals counted."""
     run = new_run(spark, tables_dir, "fanout")
     serving = serving_totals(spark, tables_dir, run)
-    decoded = decoded_stream(spark, run)
-    archive_q = A.start_archive(decoded, run.archive, run.checkpoint("archive"), trigger=REPLAY)
-    totals_q = TT.start_totals(
-        TT.streaming_totals(decoded), TT.TotalsSink(run.changelog, serving), run.checkpoint("totals"), trigger=REPLAY,
-        state_partitions=files_per_batch(spark),
-    )
-    await_all([archive_q, totals_q])
+    sink = TT.TotalsSink(run.changelog, serving)
+    await_all(start_live(topic_stream(spark, run), run.archive, sink, f"{run.root}/checkpoints", REPLAY, files_per_batch(spark)))
     archived = (
         A.read_archive(spark, run.archive, valid_only=True)
         .groupBy("event_type")
@@ -190,10 +211,10 @@ def stream_vs_batch_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per window key of the batch totals: batch and served totals, and what
     the watermark dropped (batch minus streamed events).
 
-    Served values are the totals that the stream itself gave the serving
-    table; they are null for a key whose events it dropped entirely, whatever
-    row the table held before."""
-    run, _ = upserted(spark, tables_dir)
+    Served values are the totals that the stream gives the serving table; they
+    are null for a key whose events it dropped entirely."""
+    run = new_run(spark, tables_dir, "reconcile")
+    run_totals(spark, run)
     served = TT.latest_totals(spark, run.changelog)
     batch = P.window_totals(spark, tables_dir)
     s = served.select(
@@ -210,25 +231,23 @@ def stream_vs_batch_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def appended(spark: SparkSession, run: Run, rows: DataFrame, name: str) -> DataFrame:
+    """Run an append-mode stream to the end of the topic; return the rows that it gave."""
+    out = f"{run.root}/{name}"
+    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", run.checkpoint(name)).trigger(**REPLAY)
+    await_all([start_with_partitions(spark, files_per_batch(spark), lambda: writer.start(out))])
+    return spark.read.schema(rows.schema).parquet(out)
+
+
 def streaming_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Device sessions (30-minute gap) emitted by the stream as they close."""
     run = new_run(spark, tables_dir, "sessions")
-    out = f"{run.root}/sessions"
-    writer = (
-        session_stream(decoded_stream(spark, run))
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", run.checkpoint("sessions"))
-        .trigger(**REPLAY)
-    )
     # Merge a device's session windows inside each task before the shuffle,
     # so a busy device does not send every event to one state partition.
     setting = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
     before = spark.conf.get(setting)
     spark.conf.set(setting, "true")
     try:
-        q = start_with_partitions(spark, files_per_batch(spark), lambda: writer.start(out))
+        return appended(spark, run, session_stream(decoded_stream(spark, run)), "sessions")
     finally:
         spark.conf.set(setting, before)
-    await_all([q])
-    return spark.read.parquet(out)

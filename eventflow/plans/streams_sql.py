@@ -37,7 +37,8 @@ ARCHIVE_COMPACTION_DAILY_SQL = "WITH " + _ARCHIVE + """
 SELECT *, CAST(event_time AS DATE) AS event_date FROM archive
 """
 
-LATE_TOTAL_BOUNDS_SQL = "WITH " + _CHECKED + """,
+# Valid events in arrival order, with the ones that a 30-second watermark may drop.
+_FLAGGED = _CHECKED + """,
 marked AS (
     SELECT *, max(event_time) OVER (ORDER BY "timestamp", "partition", "offset"
                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water
@@ -48,10 +49,26 @@ flagged AS (
               AND date_trunc('minute', event_time) + INTERVAL 1 MINUTE <= high_water - INTERVAL 30 SECOND, false)
               AS late
     FROM marked
-)
+)"""
+
+_BOUNDS = """
 SELECT date_trunc('minute', event_time) AS window_start, user_id, event_type,
        CAST(sum(value) AS BIGINT) AS all_value, count(*) AS all_events,
        CAST(coalesce(sum(value) FILTER (WHERE NOT late), 0) AS BIGINT) AS kept_value,
        count(*) FILTER (WHERE NOT late) AS kept_events
-FROM flagged GROUP BY ALL
+"""
+
+LATE_TOTAL_BOUNDS_SQL = "WITH " + _FLAGGED + _BOUNDS + "FROM flagged GROUP BY ALL"
+
+# The same where equal payloads are one event, which arrives with the first of them.
+UNIQUE_TOTAL_BOUNDS_SQL = "WITH " + _FLAGGED + """,
+firsts AS (
+    SELECT flagged.* FROM flagged JOIN event_messages m USING ("partition", "offset")
+    QUALIFY row_number() OVER (PARTITION BY m.value ORDER BY m."timestamp", "partition", "offset") = 1
+)""" + _BOUNDS + "FROM firsts GROUP BY ALL"
+
+# Plays and pauses with the seconds by which each arrived behind the latest event before it.
+PLAYS_AND_PAUSES_SQL = "WITH " + _FLAGGED + """
+SELECT user_id, event_type, epoch(event_time) AS at, coalesce(epoch(high_water) - epoch(event_time), 0) AS behind
+FROM flagged WHERE event_type IN ('play', 'pause')
 """

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.config import run_dir, use_utc
-from eventflow.operators import serving, session_store
+from eventflow.operators import serving, session_store, summaries
 from eventflow.operators import sessions as S
 from eventflow.operators import topic as T
 from eventflow.sinks.parquet import write_partitioned
@@ -112,6 +112,14 @@ def device_session_changes(spark: SparkSession, tables_dir: str, store: str | No
     return session_store.session_changes(spark, path)
 
 
+def activity_summary_rollup(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Events, distinct devices and delivery delay per hour and day, from a stored table of minute summaries."""
+    path = store or f"{run_dir(spark, 'activity')}/minutes"
+    minutes = summaries.minute_summaries(T.valid_decoded(messages(spark, tables_dir), keep=("timestamp",)))
+    write_partitioned(minutes.withColumn("day", F.to_date("minute")), path, ["day"], mode="overwrite_partitions")
+    return summaries.rolled_up(spark.read.parquet(path))
+
+
 def latest_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten serving-table rows with the latest window start."""
     return serving.latest_windows(minute_totals(spark, tables_dir))

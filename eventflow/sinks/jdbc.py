@@ -125,7 +125,7 @@ def create_table_sql(
                 sql_type += " NOT NULL AUTO_INCREMENT"
         cols.append(f"{f.name} {sql_type}")
     if unique:
-        cols.append(f"UNIQUE ({KEY})")
+        cols.append(f"PRIMARY KEY ({KEY})")
     if identity and dialect == "mysql":
         cols.append(f"UNIQUE ({identity})")
     return f"CREATE TABLE {table} ({', '.join(cols)})"

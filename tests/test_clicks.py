@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventflow.plans import clicks as C
 from eventflow.plans import clicks_sql as Q
+from eventflow.sources.tables import WEB_EVENTS_SCHEMA
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -44,3 +46,9 @@ def test_matches_sql(spark, job, sql, which):
 
     tables = os.path.join(data_root(), which)
     assert_same(job(spark, tables), duck(tables), sql)
+
+def test_few_rows_reach_every_partition(spark, tmp_path):
+    rows = spark.createDataFrame([(i, "u", "view", None) for i in range(4)], WEB_EVENTS_SCHEMA)
+    rows.repartitionById(4, F.col("event_id").cast("int")).write.parquet(f"{tmp_path}/web_events.parquet")
+    spread = C.partition_profile(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, spread)) == [(0, 1), (1, 1), (2, 1), (3, 1)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -89,3 +90,23 @@ def test_encoded_payloads_decode_back(spark, tables):
     cols = ["partition", "offset", "user_id", "event_type", "value", "event_time"]
     diff = back.select(*cols).exceptAll(original.select(*cols))
     assert diff.count() == 0 and back.count() == original.count()
+
+
+@pytest.mark.parametrize("which", ["odd", "sf0.001"])
+def test_summaries_of_hours_and_days(spark, which):
+    tables = os.path.join(data_root(), which)
+    periods = {}
+    for user, at, delay in duck(tables).sql("WITH " + TQ._CHECKED + """
+        SELECT user_id, event_time, CAST(floor((epoch_us("timestamp") - epoch_us(event_time)) / 1000) AS BIGINT) FROM decoded
+    """).fetchall():
+        for period, start in (("hour", at.replace(minute=0, second=0)), ("day", at.replace(hour=0, minute=0, second=0))):
+            periods.setdefault((period, start), []).append((user, delay))
+    rows = P.activity_summary_rollup(spark, tables).collect()
+    assert len(rows) == len(periods)
+    for r in rows:
+        events = periods[r["period"], dt.datetime.fromisoformat(_norm(r["period_start"]))]
+        exact, delays = len({user for user, _ in events}), [delay for _, delay in events]
+        assert r["events"] == len(events) and abs(r["devices"] - exact) <= (0.05 * exact if exact >= 100 else 0)
+        for q, value in ((0.5, r["delay_p50_ms"]), (0.95, r["delay_p95_ms"])):
+            assert sum(d < value for d in delays) <= (q + 0.01) * len(delays)
+            assert sum(d <= value for d in delays) >= (q - 0.01) * len(delays)

@@ -30,4 +30,4 @@ def test_mysql_upsert_assigns_values():
 
 def test_mysql_tables_have_a_unique_row_key():
     sql = create_table_sql("mysql", "minute_totals", SERVED_TOTALS_SCHEMA, identity="id")
-    assert "key_hash CHAR(64) NOT NULL" in sql and "UNIQUE (key_hash)" in sql
+    assert "key_hash CHAR(64) NOT NULL" in sql and "PRIMARY KEY (key_hash)" in sql

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from eventflow.plans import streams as S
 from eventflow.plans import streams_sql as Q
 from eventflow.sources.tables import read_table
+from eventflow.sources.topic import replay_topic
+from eventflow.streaming import totals as TT
 from tests.compare import _norm, assert_same, duck
 from tests.conftest import data_root
 
@@ -34,8 +36,8 @@ def test_archive_contents(spark, tables, job, sql):
     assert_same(job(spark, tables), duck(tables), sql)
 
 
-def bounds(tables):
-    rel = duck(tables).sql(Q.LATE_TOTAL_BOUNDS_SQL)
+def bounds(tables, sql=Q.LATE_TOTAL_BOUNDS_SQL):
+    rel = duck(tables).sql(sql)
     out = {}
     for row in rel.fetchall():
         key = (_norm(row[0]), row[1], row[2])
@@ -66,6 +68,66 @@ def test_late_data_bounds(spark, tables):
     check_bounded(rows, bounds(tables), "total_value", "events_count")
 
 
+def test_repeated_messages_count_once(spark, tables):
+    rows = S.stream_unique_totals(spark, tables).collect()
+    check_bounded(rows, bounds(tables, Q.UNIQUE_TOTAL_BOUNDS_SQL), "total_value", "events_count")
+
+
+def test_repeated_messages_count_once_after_a_restart(spark, tiny_dir):
+    run = S.Run(S.run_dir(spark, "unique-restart"))
+    for first, last in [(0, 2), (3, 5)]:
+        S.replay(spark, tiny_dir, run, first, last)
+        S.run_totals(spark, run, totals=TT.unique_totals(S.topic_stream(spark, run)))
+    # made up for the test: the whole last slice is sent again after another restart
+    again = f"{run.root}/again"
+    replay_topic(read_table(spark, tiny_dir, "event_messages"), again, 6, 5, 5)
+    spark.read.parquet(again).write.mode("append").parquet(run.topic)
+    before = TT.latest_totals(spark, run.changelog).collect()
+    S.run_totals(spark, run, totals=TT.unique_totals(S.topic_stream(spark, run)))
+    after = TT.latest_totals(spark, run.changelog).collect()
+    assert sorted(before) == sorted(after)
+    check_bounded(after, bounds(tiny_dir, Q.UNIQUE_TOTAL_BOUNDS_SQL), "total_value", "events_count")
+
+
+def test_compacted_log_gives_the_same_totals(spark, tables):
+    run = S.new_run(spark, tables, "compacted")
+    S.run_totals(spark, run, compact_every=2)
+    covered = TT.last_snapshot(spark, run.changelog)
+    assert covered is not None and covered >= 3
+    found = sorted(TT.latest_totals(spark, run.changelog).collect())
+    assert found == sorted(TT._latest(spark.read.parquet(run.changelog)).collect())
+    check_bounded(found, bounds(tables), "total_value", "events_count")
+    # made up for the test: a later snapshot that broke off before its success mark
+    partial = f"{run.changelog}-snapshots/upto=99"
+    spark.read.parquet(f"{run.changelog}-snapshots/upto={covered}").limit(1).write.parquet(partial)
+    os.remove(f"{partial.removeprefix('file:')}/_SUCCESS")
+    assert sorted(TT.latest_totals(spark, run.changelog).collect()) == found
+    TT.compact(spark, run.changelog, 99)
+    assert TT.last_snapshot(spark, run.changelog) == 99
+    assert sorted(TT.latest_totals(spark, run.changelog).collect()) == found
+
+
+def test_play_times_equal_a_batch_computation(spark, tables):
+    found = {(r["user_id"], int(r["play_start"].timestamp())): r for r in S.stream_play_time(spark, tables).collect()}
+    events = duck(tables).sql(Q.PLAYS_AND_PAUSES_SQL).fetchall()
+    newest = max(at for _, _, at, _ in events)
+    of_device = {}
+    for user, kind, at, behind in events:
+        of_device.setdefault(user, []).append((int(at), kind, behind < 30))
+    exact = 0
+    for user, rows in of_device.items():
+        times = sorted({at for at, _, _ in rows})
+        for start in {at for at, kind, _ in rows if kind == "play"}:
+            later = [t for t in times if start < t <= start + 1800]
+            row = found.pop((user, start), None)
+            if row is not None:
+                assert int(row["play_end"].timestamp()) in later and row["play_sec"] == int(row["play_end"].timestamp()) - start
+            if later and start <= newest - 1830 and all(on_time for at, _, on_time in rows if start <= at <= later[0]):
+                assert row is not None and row["play_sec"] == later[0] - start
+                exact += 1
+    assert not found and exact > 0
+
+
 def test_window_upsert_bounds(spark, tables):
     from eventflow.sources.tables import read_table
 
