@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.config import run_dir
-from eventflow.llm import bpe, chunks, mixing, near_texts, nearest, pii, substrings, token_files, toxicity, vectors
+from eventflow.llm import bpe, chunks, mixing, near_texts, nearest, pii, substrings, token_files, toxicity, vectors, whitening
 from eventflow.llm.common import documents, embeddings, tokenizer_file
 from eventflow.sources.tables import table_path
 
@@ -99,3 +99,8 @@ def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
         F.col("n_spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first four whitened components of every vector."""
+    return whitening.whiten(embeddings(spark, tables_dir), "vec_id", "embedding").withColumnRenamed("id", "vec_id")
