@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.config import run_dir
-from eventflow.llm import bpe, chunks, mixing, near_texts, nearest, pii, substrings, token_files, toxicity, vectors, whitening
+from eventflow.llm import bpe, chunks, languages, mixing, near_texts, nearest, pii, substrings, token_files, toxicity, vectors, whitening
 from eventflow.llm.common import documents, embeddings, tokenizer_file
 from eventflow.sources.tables import table_path
 
@@ -104,3 +104,12 @@ def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first four whitened components of every vector."""
     return whitening.whiten(embeddings(spark, tables_dir), "vec_id", "embedding").withColumnRenamed("id", "vec_id")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = documents(spark, tables_dir)
+    tested = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    samples = languages.learn(docs.where(~tested))
+    found = docs.select("doc_id", tested.alias("held_out"), languages.language(F.col("text"), samples).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
