@@ -12,8 +12,9 @@ the Jaccard similarity of their sets is 0.75 or more.  The result is exact.
    can share enough.  What is left is compared exactly, unless it is already
    known to be connected.
 3. A large cluster is cut into blocks.  Each first meets itself and the
-   cluster's first documents.  That connects most of a group of copies, and
-   only the others then visit all blocks.
+   cluster's first documents.  That connects most of a group of copies.
+   Documents then visit only those parts of the cluster, not yet connected to
+   theirs, with which they share enough first members.
 """
 
 from __future__ import annotations
@@ -57,7 +58,10 @@ def runs(text: str | None) -> np.ndarray:
     data = np.frombuffer(words, np.uint8)
     starts = np.concatenate([[0], np.flatnonzero(data == 32) + 1])
     place = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
-    word = mixed(np.add.reduceat(_OF_BYTE[data] * _OF_PLACE[place & 4095], starts))
+    of_place = _OF_PLACE[place & 4095]
+    if place.max() > 4095:
+        of_place *= mixed((place >> 12).astype(np.uint64)) | np.uint64(1)  # no change for the first places
+    word = mixed(np.add.reduceat(_OF_BYTE[data] * of_place, starts))
     n = max(len(word) - RUN + 1, 1)
     out = np.full(n, min(len(word), RUN), np.uint64)
     for k in range(min(RUN, len(word))):
@@ -124,21 +128,10 @@ def firsts(text: Column, frequent: np.ndarray) -> Column:
     return run(text)
 
 
-def packed(members: np.ndarray) -> bytes:
-    """Five bytes of each hash: enough to tell two documents' members apart."""
-    return members.view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) // 5, 8), np.uint8)
-    out[:, 3:] = np.frombuffer(data, np.uint8).reshape(-1, 5)
-    return out.view(np.uint64).ravel() >> np.uint64(24)
-
-
 def sets(text: Column) -> Column:
     @F.arrow_udf("binary")
     def run(column: pa.Array) -> pa.Array:
-        return pa.array([packed(runs(t)) for t in column.to_pylist()], pa.binary())
+        return pa.array([runs(t).tobytes() for t in column.to_pylist()], pa.binary())
 
     return run(text)
 
@@ -235,22 +228,64 @@ def connect(members: list[np.ndarray], cluster: np.ndarray, root_of: np.ndarray,
 LINKS = "a long, b long"
 
 
-def compare(group: pa.Table) -> pa.Table:
+def compare(group: pa.Table, apart: bool = False) -> pa.Table:
     """Connect the documents of a group; links run from each to one that stands for its part.
 
-    ``part`` is where a document is known to belong.  Visitors meet those at home.
+    ``part`` is where a document is known to belong.  With ``apart``, visitors
+    only meet those at home.
     """
     rows, known = np.asarray(group["row"]), np.asarray(group["part"])
-    members = [unpacked(m) for m in group["members"].to_pylist()]
+    members = [np.frombuffer(m, np.uint64) for m in group["members"].to_pylist()]
     root_of = np.unique(known, return_inverse=True)[1]
     before, visits = root_of.copy(), np.asarray(group["visits"].combine_chunks().cast(pa.int8())).astype(bool)
-    apart = visits.any() and group["second"][0].as_py()
     connect(members, np.asarray(group["cluster"]), root_of, ~visits if apart else None)
     stand_in = rows[np.unique(root_of, return_index=True)[1]][np.unique(root_of, return_inverse=True)[1]]
     changed = np.isin(root_of, np.unique(root_of[root_of != before]))
     return pa.table({"a": rows[changed], "b": stand_in[changed]})
 
 
+def least_shared(n: Column) -> Column:
+    """First members that a set of ``n`` shares with any similar one, at least."""
+    return F.greatest(F.floor(F.ceil(n * 0.75) / 10), F.lit(1))
+
+
+def visit(docs: DataFrame, ties: DataFrame) -> DataFrame:
+    """Links between the parts of large clusters.
+
+    ``docs`` has each document's ``row``, ``n``, ``cluster``, ``members`` and
+    the ``part`` it is known to belong to; ``ties`` the first members (``row``,
+    ``member``).  Of two parts, the documents of the smaller visit the larger,
+    if they share enough first members with it and their sizes fit.
+    """
+    parts = docs.groupBy("part").agg(
+        F.struct(F.count("*"), "part").alias("rank"), F.min("n").alias("low"), F.max("n").alias("high"),
+        F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"), F.sum("n").alias("volume"),
+    )
+    n_groups = 1 + (parts.agg(F.sum("volume")).first()[0] or 0) // BLOCK
+    held = docs.select("row", "n", "part").join(parts.select("part", "rank"), "part").join(ties, "row")
+    other = held.select(F.col("rank").alias("other"), "member").distinct()
+    met = held.join(other, "member").where("rank < other").groupBy("row", "n", "other").agg(F.count("*").alias("shared"))
+    met = met.where(F.col("shared") >= least_shared(F.col("n"))).select("row", "n", F.col("other.part").alias("part"))
+    met = met.join(parts, "part").where("4 * n >= 3 * low and 3 * n <= 4 * high")
+    # A large part has groups of its own, small ones share them.
+    owner = F.when(F.col("blocks") > 1, F.col("part"))
+    small = F.pmod(F.xxhash64("part"), F.lit(n_groups)).cast("int")
+    every = F.when(F.col("blocks") > 1, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(small))
+    guests = saved(met.select(owner.alias("owner"), F.explode(every).alias("home"), "row", "n").distinct(), "text-visits")
+    group = ["owner", "home"]
+    # The guests of a group are dealt over as many copies of it as keep each small.
+    copies = guests.groupBy(*group).agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("copies"))
+    same = lambda a, b: a["owner"].eqNullSafe(b["owner"]) & (a["home"] == b["home"])
+    guests = guests.join(copies, same(guests, copies)).select(guests["*"], "copies")
+    guests = guests.withColumn("copy", F.pmod(F.xxhash64("row"), "copies").cast("int")).drop("n", "copies").join(docs, "row")
+    own = F.when(F.col("blocks") > 1, F.pmod(F.xxhash64("row"), "blocks").cast("int")).otherwise(small)
+    hosts = docs.join(parts.select("part", "blocks"), "part").select(docs["*"], owner.alias("owner"), own.alias("home"))
+    hosts = hosts.join(copies, same(hosts, copies)).select(hosts["*"], F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+    columns = [*group, "copy", "row", "cluster", "part", "members"]
+    both = hosts.select(*columns, F.lit(False).alias("visits")).union(guests.select(*columns, F.lit(True)))
+    return both.groupBy(*group, "copy").applyInArrow(lambda group: compare(group, apart=True), LINKS)
+
+
 def near_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of nearly equal documents: for each row ``id``, ``n``, ``component``, ``row`` and ``part``.
 
@@ -269,10 +304,9 @@ def near_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     shared = docs.select("row", F.explode(firsts(F.col("text"), frequent_runs(docs))).alias("member"))
     shared = shared.withColumn("holders", F.count("*").over(Window.partitionBy("member"))).where("holders > 1")
     shared = shared.groupBy("row").agg(F.collect_list("member").alias("members")).join(full.select("row", "n"), "row")
-    least = F.greatest(F.floor(F.ceil(F.col("n") * 0.75) / 10), F.lit(1))
-    shared = saved(shared.where(F.size("members") >= least).select("row", "members"), "text-shared").select("row", F.explode("members").alias("member"))
+    ties = saved(shared.where(F.size("members") >= least_shared(F.col("n"))).select("row", "members"), "text-shared").select("row", F.explode("members").alias("member"))
     # Those that share a first member with a smaller row are tied to it.
-    shared = shared.withColumn("least", F.min("row").over(Window.partitionBy("member"))).where("row <> least")
+    shared = ties.withColumn("least", F.min("row").over(Window.partitionBy("member"))).where("row <> least")
     same = full.groupBy("digest").agg(F.min("row").alias("stand_in"), F.first("n").alias("n"))
     tied = saved(shared.select("row", "least").distinct(), "text-ties")
     clusters = components(tied).select(F.col("id").alias("row"), F.col("component").alias("cluster"))
@@ -280,30 +314,26 @@ def near_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     # One document stands for all that have the same set.
     first = clusters.join(same.select(F.col("stand_in").alias("row"), "n"), "row")
     size = first.groupBy("cluster").agg(F.count("*").alias("size"), F.sum("n").alias("volume")).where("size > 1")
-    placed = first.drop("n").join(size, "cluster").withColumn("blocks", F.ceil(F.col("volume") / BLOCK).cast("int"))
+    placed = first.join(size, "cluster").withColumn("blocks", F.ceil(F.col("volume") / BLOCK).cast("int"))
     texts = docs.select("row", "text").join(placed, "row").dropDuplicates(["row"])
-    texts = saved(texts.select("row", "cluster", "size", "blocks", sets(F.col("text")).alias("members")), "text-members")
+    texts = saved(texts.select("row", "n", "cluster", "blocks", sets(F.col("text")).alias("members")), "text-members")
     # Small clusters share groups; a large one has a group for each block.
-    n_groups = 1 + (texts.agg(F.sum(F.octet_length("members"))).first()[0] or 0) // (5 * BLOCK // 4)
+    n_groups = 1 + (texts.agg(F.sum(F.octet_length("members"))).first()[0] or 0) // (8 * BLOCK // 4)
     home = F.when(F.col("blocks") > 1, F.pmod(F.xxhash64("row"), "blocks")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(n_groups)))
     owner = F.when(F.col("blocks") > 1, F.col("cluster"))
     texts = texts.withColumn("home", home.cast("int")).withColumn("owner", owner)
-    columns = ["owner", "home", "row", "cluster", "part", "members", "visits", "second"]
-    at_home = texts.withColumn("part", F.col("row")).withColumn("visits", F.lit(False)).withColumn("second", F.lit(False))
+    columns = ["owner", "home", "row", "cluster", "part", "members", "visits"]
+    at_home = texts.withColumn("part", F.col("row")).withColumn("visits", F.lit(False))
     large = at_home.where("blocks > 1")
     pivot = large.select("cluster", "row").withColumn("place", F.row_number().over(Window.partitionBy("cluster").orderBy("row"))).where(F.col("place") <= PIVOTS)
     elsewhere = lambda rows: rows.withColumn("to", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("to <> home").withColumn("home", F.col("to"))
     pivots = elsewhere(large.join(pivot.select("row"), "row", "left_semi")).withColumn("visits", F.lit(True))
     met = at_home.select(columns).union(pivots.select(columns))
-    links = saved(met.groupBy("owner", "home").applyInArrow(compare, LINKS), "text-links")
+    links = saved(met.groupBy("owner", "home").applyInArrow(lambda group: compare(group), LINKS), "text-links")  # one argument: no keys
     if not large.isEmpty():
         part = components(links).select(F.col("id").alias("row"), F.col("component").alias("reached"))
-        large = large.join(part, "row", "left").withColumn("part", F.coalesce("reached", "row")).withColumn("second", F.lit(True))
-        main = large.groupBy("cluster", "part").agg(F.count("*").alias("n")).groupBy("cluster").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("parts"))
-        large = large.join(main.where("parts > 1"), "cluster")  # others are connected already
-        others = elsewhere(large.where("part <> main")).withColumn("visits", F.lit(True))
-        again = large.select(columns).union(others.select(columns)).groupBy("owner", "home").applyInArrow(compare, LINKS)
-        links = links.union(saved(again, "text-links"))
+        large = large.select("row", "n", "cluster", "members").join(part, "row", "left").withColumn("part", F.coalesce("reached", "row")).drop("reached")
+        links = links.union(saved(visit(large, ties), "text-links"))
     stands = full.join(same.drop("n"), "digest").select(F.col("row").alias("a"), F.col("stand_in").alias("b"))
     reach = components(links.union(stands.where("a <> b"))).withColumnRenamed("id", "row")
     rows = described.select("id", "row", "n").join(reach, "row", "left").withColumn("part", F.coalesce("component", "row"))
@@ -317,6 +347,7 @@ def keep_one(docs: DataFrame) -> DataFrame:
     Rows equal in both columns are one document.  Texts without words all stay.
     """
     found = near_texts(docs)
-    chosen = found.groupBy("part").agg(F.min_by("row", F.struct(F.col("id").isNull(), "id", "row")).alias("_chosen_row"))
-    rows = docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), "text"))
-    return rows.join(chosen, F.col("_row") == F.col("_chosen_row"), "left_semi").dropDuplicates(["_row"]).drop("_row")
+    chosen = found.groupBy("part").agg(F.min_by("row", F.struct(F.col("id").isNull(), "id", "row")).alias("chosen"))
+    rows = docs.select(F.struct("*").alias("document"), F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row"))
+    kept = rows.join(chosen, F.col("row") == F.col("chosen"), "left_semi").dropDuplicates(["row"])
+    return kept.select([F.col(f"document.`{c}`") for c in docs.columns])

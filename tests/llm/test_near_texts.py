@@ -47,6 +47,7 @@ def test_equal_all_pairs(spark, monkeypatch, block):
     common = " ".join(rng.choices(words, k=30))
     texts += [f"{common} " + " ".join(rng.choices(words, k=rng.randrange(40))) for _ in range(60)]
     texts += [None, "", "  \n", "One TWO", "one two", "one two three", "É a b c d", "é a b c d", "x " * 30_000, "a\x1cb", "a b"]
+    texts += ["a" * 5000 + "b" * 5000, "b" * 5000 + "a" * 5000]  # alike but for the order
     df = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, row string")
     found = {r["id"]: (r["n"], r["component"]) for r in near_texts.near_texts(df.repartition(4)).collect()}
     assert found == expected(dict(enumerate(texts)))
@@ -60,6 +61,13 @@ def test_odd_keys_and_no_rows(spark):
     assert near_texts.near_texts(df.limit(0)).collect() == []
 
 
+def test_keeps_one_of_each_group_with_all_columns(spark):
+    rows = [(3, "a b c d e f", "x"), (1, "a b c d e f", "y"), (1, "a b c d e f", "y"), (2, "", "z"), (4, None, "z")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, _row string")
+    kept = near_texts.keep_one(df)
+    assert kept.columns == df.columns and sorted(map(tuple, kept.collect())) == [(1, "a b c d e f", "y"), (2, "", "z"), (4, None, "z")]
+
+
 def test_documents(spark, small_dir):
     texts = {r["doc_id"]: r["text"] for r in documents(spark, small_dir).collect()}
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in queries.near_documents(spark, small_dir).collect()}
