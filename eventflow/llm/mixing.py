@@ -198,9 +198,9 @@ def mix(
 
 def mixed_rows(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` as the mix takes them: a row for each copy, shard by shard, in random order within each."""
-    row = F.xxhash64("doc_id", "text")
-    plan = mix(docs.select("doc_id", "source", "text", row.alias("_row")), ["_row"], **settings)
-    plan = plan.where(F.size("shards") > 0).select("document._row", "shards").dropDuplicates(["_row"])
-    taken = docs.withColumn("_row", row).join(plan, "_row").select("*", F.posexplode("shards").alias("_copy", "_shard"))
-    taken = taken.repartition("_shard").sortWithinPartitions("_shard", F.xxhash64("_row", "_copy"))
-    return taken.select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", "source", "text", F.xxhash64("doc_id", "text").alias("row"))
+    plan = mix(rows.select("doc_id", "source", "text", "row"), ["row"], **settings).where(F.size("shards") > 0)
+    plan = plan.groupBy("document.row").agg(F.max("shards").alias("shards"))  # equal rows share one plan
+    taken = rows.select("document", "row").join(plan, "row").select("document", "row", F.posexplode("shards").alias("copy", "shard"))
+    taken = taken.repartition("shard").sortWithinPartitions("shard", F.xxhash64("row", "copy"))
+    return taken.select([F.col(f"document.`{c}`") for c in docs.columns])

@@ -21,7 +21,7 @@ from eventflow.llm.common import saved
 
 KINDS = ("email", "ip", "card", "phone")
 
-#: Marks matches in a text: a Unicode noncharacter, which no text may hold.
+#: Marks matches in a text: a Unicode noncharacter.  A text's own ones are replaced first.
 MARK = "\ufffe"
 
 # Repeats never give back what they took, so that Java matches long ones in a
@@ -76,7 +76,7 @@ def matches(text: Column, pattern: str) -> Column:
         end = a["at"] + F.length(piece)
         found = F.struct(a["at"].alias("start"), end.alias("end"), piece.alias("value"), a["before"].alias("before"))
         return F.struct(
-            end.alias("at"), (~a["inside"]).alias("inside"), F.right(piece, F.lit(40)).alias("before"),
+            end.alias("at"), (~a["inside"]).alias("inside"), F.right(piece, F.lit(64)).alias("before"),
             F.when(a["inside"], F.concat(a["out"], F.array(found))).otherwise(a["out"]).alias("out"),
         )
 
@@ -95,7 +95,7 @@ def span(kind: Column | str, m: Column, seed: bool) -> Column:
 
 def look_for(docs: DataFrame, keep: list[str]) -> DataFrame:
     """Each row's ``keep`` columns (a struct), its sure spans and its look-alikes."""
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("document"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("document"), F.replace(F.coalesce(F.col("text"), F.lit("")), F.lit(MARK), F.lit("\ufffd")).alias("text"))
     text = F.col("text")
     signs = {"email": "@", "ip": ".", "card": "", "phone": "+"}  # no match without them
 

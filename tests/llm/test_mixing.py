@@ -81,6 +81,13 @@ def test_short_documents_fill_the_gap_of_a_long_one(spark):
         assert abs(sum(r["taken"] for r in of) - of[0]["target"]) <= 1
 
 
+def test_rows_keep_columns_with_any_name(spark):
+    rows = [(i % 30, "ab"[i % 2], "w " * (i % 30), i, "x") for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string, _row long, shard string")
+    mixed = lambda df: sorted(tuple(r) for r in mixing.mixed_rows(df, levels=1).collect())
+    assert set(mixed(df)) <= set(rows) and mixed(df) == mixed(df.repartition(3))
+
+
 def test_documents(spark, small_dir):
     found = queries.source_mix(spark, small_dir).toPandas()
     assert (found.taken <= 2 * found["size"]).all()

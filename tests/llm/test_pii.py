@@ -49,6 +49,13 @@ def test_sure_spans_equal_plain_patterns(spark):
     assert pii.find(df.limit(0)).collect() == []
 
 
+def test_a_text_may_hold_noncharacters(spark):
+    texts = ["a@b.de\ufffe10.0.0.1\ufffe", "\ufffea\ufffe 10.0.0.1", "\ufffe"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["spans"] for r in pii.find(df, ["doc_id"]).select("document.doc_id", pii.listed(F.col("sure")).alias("spans")).collect()}
+    assert found == {i: plain(t) for i, t in enumerate(texts)}
+
+
 def test_contexts_bring_in_unseen_identifiers(spark):
     # Names, numbers and addresses made up for the test.
     texts = [f"please call me at +1 (555) 010-{i:04} today" for i in range(10, 40)]
