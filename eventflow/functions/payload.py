@@ -26,10 +26,44 @@ BAD_TYPE = "bad_type"
 BAD_TIME = "bad_time"
 REJECT_REASONS = (NOT_JSON, MISSING_FIELD, BAD_TYPE, BAD_TIME)
 
-PAYLOAD_FIELDS = ("user_id", "event_time", "value", "event_type")
+PAYLOAD_TYPES = {"user_id": "integer", "event_time": "string", "value": "integer", "event_type": "string"}
+PAYLOAD_FIELDS = tuple(PAYLOAD_TYPES)
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
+def parse_payload(frame: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns, the parsed payload ``_doc`` (variant) and whether it is one JSON object (``_object``)."""
+    text = F.col(value).cast("string")
+    # The parse is the output of a one-row generator: a later filter on the
+    # reject reason stops there instead of being pushed down to the scan with
+    # every JSON parse inlined into it.
+    # try_parse_json accepts a valid prefix.  What follows a value shows when it
+    # is parsed inside an object and inside an array: no text closes both early.
+    inside = lambda before, after: F.try_parse_json(F.concat(F.lit(before), F.when(F.is_valid_utf8(text), text), F.lit(after)))
+    parsed = frame.select(
+        *keep, F.inline(F.array(F.struct(inside('{"d":', "}").alias("_one"), inside("[", "]").alias("_list"))))
+    ).withColumn("_doc", F.try_variant_get("_one", "$.d", "variant"))
+    alone = F.col("_one").isNotNull() & F.col("_list").isNotNull() & F.try_variant_get("_list", "$[1]", "variant").isNull()
+    is_object = F.coalesce(alone & F.schema_of_variant("_doc").startswith("OBJECT"), F.lit(False))
+    return parsed.select(*keep, "_doc", is_object.alias("_object"))
+
+
+def json_type(value: Column, written: Column) -> Column:
+    """The JSON type of a variant: string, integer, number, boolean, null, object or array.
+
+    An integer is written without fraction and exponent.  Where the variant
+    doesn't tell, for whole numbers like ``2.0`` and very long ones, the text
+    ``written`` decides.
+    """
+    name = F.schema_of_variant(value)
+    unclear = (name == "DOUBLE") | name.rlike(r"^DECIMAL\(\d+,0\)$")
+    return (
+        F.when(name == "STRING", "string").when(name == "BIGINT", "integer").when(name == "BOOLEAN", "boolean").when(name == "VOID", "null")
+        .when(name.startswith("OBJECT"), "object").when(name.startswith("ARRAY"), "array")
+        .when(unclear, F.when(written.rlike(r"^-?\d+$"), "integer").otherwise("number")).otherwise("number")
+    )
+
+
 def decode_payload(frame: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
     """Decode the binary JSON payload column ``value`` of ``frame``.
 
@@ -43,20 +77,9 @@ def decode_payload(frame: DataFrame, value: str = "value", keep: Sequence[str] =
     time per row instead of once per use.
     """
     keep = list(keep)
-    text = F.col(value).cast("string")
-    # The parse is the output of a one-row generator: a later filter on the
-    # reject reason stops there instead of being pushed down to the scan with
-    # every JSON parse inlined into it.
-    # try_parse_json accepts a valid prefix.  What follows a value shows when it
-    # is parsed inside an object and inside an array: no text closes both early.
-    inside = lambda before, after: F.try_parse_json(F.concat(F.lit(before), F.when(F.is_valid_utf8(text), text), F.lit(after)))
-    parsed = frame.select(
-        *keep, F.inline(F.array(F.struct(inside('{"d":', "}").alias("_one"), inside("[", "]").alias("_list"))))
-    ).withColumn("_doc", F.try_variant_get("_one", "$.d", "variant"))
-    alone = F.col("_one").isNotNull() & F.col("_list").isNotNull() & F.try_variant_get("_list", "$[1]", "variant").isNull()
-    picked = parsed.select(
+    picked = parse_payload(frame, value, keep).select(
         *keep,
-        F.coalesce(alone & F.schema_of_variant("_doc").startswith("OBJECT"), F.lit(False)).alias("_object"),
+        "_object",
         *[F.try_variant_get("_doc", f"$.{name}", "variant").alias(f"_v_{name}") for name in PAYLOAD_FIELDS],
     )
     missing = None
@@ -118,4 +141,6 @@ __all__ = [
     "REJECT_REASONS",
     "decode_payload",
     "encode_payload",
+    "json_type",
+    "parse_payload",
 ]

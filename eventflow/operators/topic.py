@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventflow.functions.payload import decode_payload, encode_payload
+from eventflow.functions.payload import PAYLOAD_TYPES, decode_payload, encode_payload, json_type, parse_payload
 from eventflow.functions.times import minute_start, second_label
 
 DECODED_COLUMNS = ("user_id", "event_type", "value", "event_time", "partition", "offset", "event_date_time")
@@ -47,6 +47,23 @@ def reject_counts(messages: DataFrame) -> DataFrame:
     )
 
 
+def payload_fields(messages: DataFrame) -> DataFrame:
+    """Top-level fields of all JSON object payloads by name and JSON type: ``messages`` that hold them, and when.
+
+    ``declared`` tells whether decoding expects the field with that type.  A
+    name that an object repeats counts once, with its last value.
+    """
+    docs = parse_payload(messages, "value", keep=("timestamp", "value")).where("_object")
+    fields = docs.select("timestamp", "value", F.explode(F.try_variant_get("_doc", "$", "map<string,variant>")).alias("field", "held"))
+    texts = F.from_json(F.col("value").cast("string"), "map<string,string>")
+    kind = json_type(F.col("held"), F.try_element_at(texts, F.col("field"))).alias("json_type")
+    found = fields.select("field", kind, "timestamp").groupBy("field", "json_type").agg(
+        F.count("*").alias("messages"), F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp"),
+    )
+    expected = [f"{name} {of}" for name, of in PAYLOAD_TYPES.items()]
+    return found.withColumn("declared", F.concat_ws(" ", "field", "json_type").isin(expected))
+
+
 def encode_events(decoded: DataFrame) -> DataFrame:
     """Unkeyed JSON messages for decoded events: ``partition``, ``offset`` of
     the source message, ``key`` (null) and ``value`` (UTF-8 JSON bytes)."""

@@ -236,6 +236,13 @@ def churn_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cross_fitted_scores(rows, KEY)
 
 
+def user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five segments of users with similar behaviour, from the least to the most active."""
+    from eventflow.operators.segments import user_segments as segments
+
+    return segments(user_behavior_features(spark, tables_dir), KEY)
+
+
 def session_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions per duration band and session date, for the dashboard."""
     return reports.duration_histogram(session_metrics(spark, tables_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.config import run_dir, use_utc
-from eventflow.operators import serving, session_store, summaries
+from eventflow.operators import concurrency, serving, session_store, summaries
 from eventflow.operators import sessions as S
 from eventflow.operators import topic as T
 from eventflow.sinks.parquet import write_partitioned
@@ -96,6 +96,17 @@ def sessions_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields that producers send, with their types, to find those that the archive would lose."""
+    return T.payload_fields(messages(spark, tables_dir))
+
+
+def peak_concurrent_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most devices active in the same second of each hour, for capacity planning."""
+    peaks = concurrency.hourly_peaks(sessions_from_archive(spark, tables_dir))
+    return peaks.select("hour_start", F.col("peak").alias("peak_devices"), "peak_time")
+
+
 def device_session_changes(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Bring a store of device sessions up to date day by day, and report what each day's messages changed.
 

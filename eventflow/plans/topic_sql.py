@@ -130,6 +130,28 @@ SELECT user_id, CAST(session_id AS BIGINT) AS session_id, min(event_time) AS ses
 FROM numbered GROUP BY user_id, session_id
 """
 
+PEAK_CONCURRENT_DEVICES_SQL = "WITH sessions AS (" + SESSIONS_FROM_ARCHIVE_SQL + """),
+seconds AS (
+    SELECT unnest(generate_series(session_start, session_end, INTERVAL 1 SECOND)) AS second FROM sessions
+),
+active AS (SELECT second, count(*) AS devices FROM seconds GROUP BY 1)
+SELECT date_trunc('hour', second) AS hour_start, max(devices) AS peak_devices,
+       arg_max(second, (devices, -epoch(second))) AS peak_time
+FROM active GROUP BY 1
+"""
+
+PAYLOAD_FIELDS_SQL = "WITH " + _CHECKED + """,
+fields AS (
+    SELECT DISTINCT "partition", "offset", "timestamp", e.key AS field,
+           CASE e.type WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'number' WHEN 'BOOLEAN' THEN 'boolean'
+                       WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'integer' END AS json_type
+    FROM (SELECT * FROM parsed WHERE is_obj) p, json_each(p.j) e
+)
+SELECT field, json_type, count(*) AS messages, min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp,
+       (field, json_type) IN (('user_id', 'integer'), ('value', 'integer'), ('event_type', 'string'), ('event_time', 'string')) AS declared
+FROM fields GROUP BY 1, 2
+"""
+
 MINUTE_EVENTS_SQL = "WITH " + _CHECKED + """
 SELECT date_trunc('minute', event_time) AS window_start, event_type, count(*) AS events,
        count(DISTINCT user_id) AS devices
