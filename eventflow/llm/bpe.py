@@ -14,6 +14,7 @@ import json
 import math
 import re
 from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,10 @@ SPLIT = (
 #: SPLIT crosses from one such unit into the next.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 UNIT = f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"
-#: Units whose encodings a worker keeps; beyond it, it starts anew.
+#: Units and words whose encodings a worker keeps; beyond it, it starts anew.
 KEPT_UNITS = 500_000
+#: Pairs of tokens that a worker remembers.
+KEPT_PAIRS = 1_000_000
 
 
 def byte_characters() -> list[str]:
@@ -43,6 +46,41 @@ def byte_characters() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
+class Ending(dict):
+    """What the last bytes of a text may grow into: the longest ending that starts some token.
+
+    Looking up a byte gives the ending after it; each is worked out once.
+    ``tokens`` holds the length and id of each token that ends there, longest first.
+    """
+
+    __slots__ = ("text", "tokens", "known")
+
+    def __init__(self, text: str, known: dict[str, Ending | None], ids: dict[str, int]):
+        self.text, self.known = text, known
+        ends = (text[i:] for i in range(len(text)))
+        self.tokens = tuple((len(t), ids[t]) for t in ends if t in ids)
+
+    def __missing__(self, byte: str) -> Ending:
+        text = self.text + byte
+        while text not in self.known:
+            text = text[1:]
+        self[byte] = found = self.known[text]
+        return found
+
+
+class Followers(dict):
+    """Whether one token can come right after another, by both ids in one number; each pair is worked out once."""
+
+    def __init__(self, follows: Callable[[int, int], bool], n: int):
+        self.follows, self.n = follows, n
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) > KEPT_PAIRS:
+            self.clear()
+        self[pair] = found = self.follows(*divmod(pair, self.n))
+        return found
+
+
 class ByteBpe:
     """A byte-level vocabulary with its merges, read from a tokenizer's JSON file."""
 
@@ -64,14 +102,14 @@ class ByteBpe:
             token = self.ids[self.tokens[a] + self.tokens[b]]
             self.last_parts[token] = [*self.last_parts[b][:-1], (b, rank), (token, math.inf)]
             self.first_parts[token] = [*self.first_parts[a][:-1], (a, rank), (token, math.inf)]
-        # By last two bytes: the lengths of the tokens that may end there, longest first.
-        self.ids_by_text = {t.decode("latin-1"): i for t, i in self.ids.items()}
+        ids = {t.decode("latin-1"): i for t, i in self.ids.items()}
         self.sizes = {i: len(t) for i, t in self.tokens.items()}
-        found: dict[str, set[int]] = {}
-        for token in self.ids_by_text:
-            found.setdefault(token[-2:], {1}).add(len(token))
-        self.lengths = {end: sorted(n, reverse=True) for end, n in found.items()}
-        self.follows = functools.lru_cache(300_000)(self._follows)
+        starts: dict[str, Ending] = {}
+        for text in {t[:n] for t in ids for n in range(len(t) + 1)}:
+            starts[text] = Ending(text, starts, ids)
+        self.nothing = starts[""]
+        self.n = max(self.tokens) + 1
+        self.follows = Followers(self._follows, self.n)
         self.units: dict[str, bytes] = {}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         self.find_words = regex.compile(SPLIT).findall
@@ -100,20 +138,21 @@ class ByteBpe:
         before it, and ``last`` holds the states from the root down to there.
         """
         texts = sorted((w.encode().decode("latin-1"), w) for w in words)
-        out, before, last = {}, "", [-1]
-        ids, follows, sizes, lengths = self.ids_by_text, self.follows, self.sizes, self.lengths
+        out, before, last, endings = {}, "", [-1], [self.nothing]
+        follows, sizes, n_ids = self.follows, self.sizes, self.n
         for text, word in texts:
             shared, most = 0, min(len(before), len(text))
             while shared < most and before[shared] == text[shared]:
                 shared += 1
-            del last[shared + 1:]
-            for depth in range(shared + 1, len(text) + 1):
-                for n in lengths.get(text[max(depth - 2, 0):depth], (1,)):
-                    if n <= depth:
-                        token = ids.get(text[depth - n:depth])
-                        if token is not None and (n == depth or follows(last[depth - n], token)):
-                            last.append(token)
-                            break
+            del last[shared + 1:], endings[shared + 1:]
+            ending = endings[shared]
+            for depth, byte in enumerate(text[shared:], shared + 1):
+                ending = ending[byte]
+                endings.append(ending)
+                for n, token in ending.tokens:
+                    if n == depth or follows[last[depth - n] * n_ids + token]:
+                        last.append(token)
+                        break
             found, at = [], len(text)
             while at:
                 found.append(last[at])
@@ -140,8 +179,8 @@ class ByteBpe:
             self.units.clear()
         self.units |= {s: array("i", [i]).tobytes() for s, i in self.special.items()}
         new = {u: self._words(u) for u in set().union(*split).difference(self.units)}
-        words = self.encode_words(set().union(*new.values()))
-        self.units |= {u: b"".join([words[w] for w in found]) for u, found in new.items()}
+        self.units |= self.encode_words(set().union(*new.values()).difference(self.units))
+        self.units |= {u: b"".join([self.units[w] for w in found]) for u, found in new.items() if len(found) > 1}
         return [b"".join(map(self.units.__getitem__, units)) for units in split]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -155,7 +194,7 @@ def vocabulary(path: str) -> ByteBpe:
 
 
 #: Texts encoded at a time, which bounds the words held at once.
-AT_ONCE = 250
+AT_ONCE = 1000
 
 
 def encode(text: Column, path: str) -> Column:
