@@ -53,6 +53,21 @@ def matrix(column: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows**2).sum(axis=1, keepdims=True))
 
 
+def alike(column: pa.Array, unit: np.ndarray, cosine: float) -> np.ndarray:
+    """Which pairs of rows have at least ``cosine``; ``unit`` is the :func:`matrix` of ``column``.
+
+    Pairs too close to the limit for a matrix product are decided by sums without rounding errors.
+    """
+    products = unit @ unit.T
+    linked = products >= cosine
+    rows = np.asarray(column.flatten(), np.float64).reshape(unit.shape)
+    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])  # exact, and keeps squares in range
+    for i, j in zip(*np.nonzero(np.abs(products - cosine) <= 1e-12)):
+        a, b = rows[i], rows[j]
+        linked[i, j] = math.fsum(a * b) / math.sqrt(math.fsum(a * a) * math.fsum(b * b)) >= cosine
+    return linked
+
+
 def joined_up(linked: np.ndarray) -> np.ndarray:
     """For each row of a square matrix of links, the first row that it can reach."""
     roots = np.arange(len(linked))
@@ -111,8 +126,9 @@ def linked_vectors(vectors: DataFrame, key: str, vector: str, cosine: float = 0.
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         ids, n, block = (np.asarray(group[c]) for c in ("first", "n", "block"))
-        unit = matrix(group["vector"].combine_chunks())
-        linked = unit @ unit.T >= cosine - 1e-12
+        column = group["vector"].combine_chunks()
+        unit = matrix(column)
+        linked = alike(column, unit, cosine)
         np.fill_diagonal(linked, False)
         bucket = np.asarray(group["bucket"])
         linked &= bucket[:, None] == bucket[None, :]

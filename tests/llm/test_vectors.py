@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventflow.llm import vectors
@@ -54,3 +55,9 @@ def test_links_equal_brute_force(spark, monkeypatch, block):
     assert {i: r["component"] for i, r in found.items()} == {i: expected.get(i, i) for i in range(len(rows))}
     assert {i: r["n_links"] for i, r in found.items()} == {i: sum(i in p for p in links) for i in range(len(rows))}
     assert vectors.linked_vectors(df.limit(0), "key", "v").collect() == []
+
+
+def test_pairs_just_below_the_limit_do_not_link():
+    turned = lambda c: [c * 1e200, (1 - c * c) ** 0.5 * 1e200]
+    column = pa.array([[1.0, 0.0], turned(0.9 - 3e-13), turned(0.9 + 3e-13)])
+    assert vectors.alike(column, vectors.matrix(column), 0.9)[0].tolist() == [True, False, True]
