@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from eventflow.config import run_dir
@@ -44,3 +46,17 @@ def list_array(values: np.ndarray, lengths) -> pa.Array:
     offsets = np.zeros(len(lengths) + 1, np.int32)
     np.cumsum(lengths, out=offsets[1:])
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+
+
+def ids_of_pieces(pieces: pa.ListArray, ids_of: Callable[[list[str]], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all lists of strings in a row, and where those of each list start and end.
+
+    ``ids_of`` is asked once for each distinct string and gives its ids as
+    32-bit integers.  Arrow finds the distinct ones and puts their ids in place.
+    """
+    words = pieces.flatten().dictionary_encode()
+    found = pa.array(ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(words.indices)
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy())]) // 4
+    data = found.buffers()[2]
+    ids = np.frombuffer(data, np.int32, ends[-1]) if ends[-1] else np.empty(0, np.int32)
+    return ids, ends[pieces.offsets.to_numpy()]

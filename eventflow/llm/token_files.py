@@ -20,10 +20,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventflow.llm.common import ids_of_pieces
+
 #: Ids after which a segment is closed.  One document is never split.
 SEGMENT_IDS = 4_000_000
 #: Bits of a level for each key that reaches it.
@@ -130,7 +133,7 @@ class Segment:
 #: Distinct words whose ids a worker keeps.
 KEPT_WORDS = 1_000_000
 #: Texts encoded at a time, which bounds the words held at once.
-AT_ONCE = 250
+AT_ONCE = 1000
 
 
 class SpacedEncoder:
@@ -138,46 +141,64 @@ class SpacedEncoder:
 
     The library then gives a text the ids of its space-separated words in a
     row, so each distinct word is encoded once.  Words of letters go to the
-    library many at a time, and the marks tell their ids apart.
+    library many at a time, split at blanks alone, and the marks tell their ids
+    apart.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.of_letters = Tokenizer(self.tokenizer.model)
+        self.of_letters.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self.of_letters.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
+        ])
+        self.of_ascii = Tokenizer(self.tokenizer.model)  # these letters stand for their own bytes
+        self.of_ascii.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.words: dict[str, bytes] = {}
 
-    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _learn_letters(self, words: list[str], ascii_only: bool) -> None:
+        tokenizer = self.of_ascii if ascii_only else self.of_letters
+        rows = [words[at:at + 200] for at in range(0, len(words), 200)]
+        texts = [" ".join(r).lower() if ascii_only else " ".join(r) for r in rows]
+        for row, found in zip(rows, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, np.uint32)
+            data, ends = ids.tobytes(), (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            self.words.update(zip(row, [data[a:b] for a, b in zip([0, *ends], ends)], strict=True))
 
-    def _learn(self, units: set[str]) -> None:
+    def _learn(self, units: list[str]) -> None:
         # Lower case may bring in marks that are no letters.
         letters = lambda s: s.isalpha() and (s.isascii() or unicodedata.normalize("NFC", s).lower().isalpha())
-        stems = {u: s if letters(s := u.rstrip(",.")) else "" for u in units}
-        plain = list({s for s in stems.values() if s}.difference(self.words))
-        rows = [plain[at:at + 200] for at in range(0, len(plain), 200)]
-        for words, ids in zip(rows, self._encoded([" ".join(r) for r in rows])):
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            for word, start, end in zip(words, [0, *ends[:-1]], ends, strict=True):
-                self.words[word] = ids[start:end].tobytes()
-        others = {u[len(s):] for u, s in stems.items()}.difference(self.words)
-        for unit, ids in zip(others, self._encoded(list(others))):
-            self.words[unit] = ids.tobytes()
-        for unit, stem in stems.items():
-            if unit not in self.words:
-                self.words[unit] = self.words[stem] + self.words[unit[len(stem):]]
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        stems = [s if letters(s := u.rstrip(",.")) else "" for u in units]
+        plain = set(stems).difference(self.words, [""])
+        self._learn_letters([s for s in plain if s.isascii()], True)
+        self._learn_letters([s for s in plain if not s.isascii()], False)
+        rest = [u[len(s):] for u, s in zip(units, stems)]
+        others = list(set(rest).difference(self.words))
+        for unit, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.words[unit] = np.array(found.ids, np.uint32).tobytes()
+        self.words |= {u: self.words[s] + self.words[r] for u, s, r in zip(units, stems, rest) if s and r}
+
+    def _ids_of(self, units: list[str]) -> list[bytes]:
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
-        self._learn(set().union(*split).difference(self.words))
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.uint32) for words in split]
+        found = list(map(self.words.get, units))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        self._learn([units[i] for i in new])
+        for i in new:
+            found[i] = self.words[units[i]]
+        return found
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        blanks = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        ids, ends = ids_of_pieces(pc.split_pattern(blanks, " "), self._ids_of)
+        return np.split(ids.view(np.uint32), ends[1:-1])
 
 
 @functools.lru_cache(2)
@@ -195,7 +216,7 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: str = "d
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, keys, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
         for batch in (b.slice(at, AT_ONCE) for b in batches for at in range(0, len(b), AT_ONCE)):
-            found = encoder(tokenizer).encode(batch.column(1).to_pylist())
+            found = encoder(tokenizer).encode(batch.column(1))
             for k, x in zip(batch.column(0).to_pylist(), found):
                 keys.append(k)
                 ids.append(np.append(x, np.uint32(end_id)))

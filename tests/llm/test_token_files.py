@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -23,7 +24,7 @@ def test_words_encoded_apart_equal_whole_texts(path):
     rng, library = random.Random(3), Tokenizer.from_file(path)
     texts = ["".join(rng.choices(" \n\t etaoinsh.,-'1éΣ̈<|>", k=90)) for _ in range(1500)]
     texts += ["a<|endoftext|> b", "It's  THE end", ""]
-    for text, ids in zip(texts, token_files.SpacedEncoder(path).encode(texts)):
+    for text, ids in zip(texts, token_files.SpacedEncoder(path).encode(pa.array(texts, pa.string()))):
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
 
 
