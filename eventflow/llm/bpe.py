@@ -10,6 +10,7 @@ states above it, and prefixes that many words share are encoded once.
 from __future__ import annotations
 
 import functools
+import gc
 import json
 import math
 import re
@@ -18,11 +19,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventflow.llm.common import list_array
+from eventflow.llm.common import ids_of_pieces, list_array
 
 #: The split pattern of byte-level vocabularies; white space as Unicode has it.
 SPLIT = (
@@ -31,8 +33,13 @@ SPLIT = (
 )
 #: White space and what follows it up to the next white space.  No word of
 #: SPLIT crosses from one such unit into the next.
-_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNIT = f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"
+#: Put before each blank to split texts there.
+MARK = "\0"
+#: Texts that can't be split before each blank: a longer run of white space
+#: holds one inside or ends the text with one, or the text has a mark.
+BLANK_INSIDE = f"[{_SPACE}] (?:[{_SPACE}]|\\z)|{MARK}"
 #: Units and words whose encodings a worker keeps; beyond it, it starts anew.
 KEPT_UNITS = 500_000
 #: Pairs of tokens that a worker remembers.
@@ -114,6 +121,9 @@ class ByteBpe:
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         self.find_words = regex.compile(SPLIT).findall
         self.find_units = re.compile(UNIT).findall
+        self.odd = "|".join([BLANK_INSIDE, *map(re.escape, self.special)])
+        self.units |= {s: array("i", [i]).tobytes() for s, i in self.special.items()}
+        self.bytes_of = pa.array([self.tokens.get(i) for i in range(self.n)], pa.large_binary())
 
     def _follows(self, a: int, b: int) -> bool:
         """Whether token ``b`` can come right after ``a``: no merge crosses their border."""
@@ -162,35 +172,48 @@ class ByteBpe:
             before = text
         return out
 
-    def _words(self, unit: str) -> list[str]:
-        """``find_words``, with a short way for a single word of letters."""
-        return [unit] if (unit[1:] if unit[0] == " " else unit).isalpha() else self.find_words(unit)
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Token ids of each text as 32-bit integers in a row; none for a null."""
-        split = []
-        for text in texts:
-            if any(s in (text or "") for s in self.special):
-                pieces = self.special_split(text)
-                split.append([u for i, p in enumerate(pieces) for u in ([p] if i % 2 else self.find_units(p))])
-            else:
-                split.append(self.find_units(text or ""))
+    def _split(self, text: str) -> list[str]:
+        """Units of ``text``, with special tokens apart."""
+        pieces = self.special_split(text)
+        return [u for i, p in enumerate(pieces) for u in ([p] if i % 2 else self.find_units(p))]
+
+    def _ids_of(self, units: list[str]) -> list[bytes]:
         if len(self.units) > KEPT_UNITS:
-            self.units.clear()
-        self.units |= {s: array("i", [i]).tobytes() for s, i in self.special.items()}
-        new = {u: self._words(u) for u in set().union(*split).difference(self.units)}
-        self.units |= self.encode_words(set().union(*new.values()).difference(self.units))
-        self.units |= {u: b"".join([self.units[w] for w in found]) for u, found in new.items() if len(found) > 1}
-        return [b"".join(map(self.units.__getitem__, units)) for units in split]
+            self.units = {s: array("i", [i]).tobytes() for s, i in self.special.items()}
+        out = list(map(self.units.get, units))
+        places = [i for i, ids in enumerate(out) if ids is None]
+        new = [units[i] for i in places]
+        words = {u for u in new if u.isalpha() or u[:1] == " " and u[1:].isalpha()}  # these need no pattern
+        split = {u: self.find_words(u) for u in set(new).difference(words)}
+        self.units |= self.encode_words(words.union(*split.values()).difference(self.units))
+        self.units |= {u: b"".join([self.units[w] for w in found]) for u, found in split.items()}
+        for i, unit in zip(places, new):
+            out[i] = self.units[unit]
+        return out
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Token ids of each text; none for a null."""
+        texts = pc.fill_null(texts, "")
+        odd = pc.match_substring_regex(texts, self.odd)
+        marked = pc.replace_substring(texts.filter(pc.invert(odd)), " ", MARK + " ")
+        split = pa.array(map(self._split, texts.filter(odd).to_pylist()), pa.list_(pa.string()))
+        plain, others = (
+            iter(np.split(ids, ends[1:-1]))
+            for ids, ends in (ids_of_pieces(pieces, self._ids_of) for pieces in (pc.split_pattern(marked, MARK), split))
+        )
+        return [next(others if o else plain) for o in odd.to_pylist()]
 
     def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        data = self.bytes_of.take(pa.array(ids)).buffers()[2]
+        return data.to_pybytes().decode("utf-8", "replace") if data else ""
 
 
 @functools.lru_cache(4)
 def vocabulary(path: str) -> ByteBpe:
     """The vocabulary at ``path``, read once in each worker."""
-    return ByteBpe(path)
+    found = ByteBpe(path)
+    gc.freeze()  # its many small parts stay, so garbage collection need not visit them again
+    return found
 
 
 #: Texts encoded at a time, which bounds the words held at once.
@@ -231,18 +254,18 @@ def round_trip(text: Column, path: str) -> Column:
     @F.arrow_udf("ids array<int>, text string")
     def run(column: pa.Array) -> pa.Array:
         bpe, found = vocabulary(path), _encoded(column, path)
-        texts = pa.array([bpe.decode(np.frombuffer(x, np.int32)) for x in found], pa.string())
+        texts = pa.array([bpe.decode(x) for x in found], pa.string())
         return pa.StructArray.from_arrays([_ids(found), texts], ["ids", "text"])
 
     return run(text)
 
 
-def _encoded(column: pa.Array, path: str) -> list[bytes]:
+def _encoded(column: pa.Array, path: str) -> list[np.ndarray]:
     bpe, out = vocabulary(path), []
     for at in range(0, len(column), AT_ONCE):
-        out += bpe.encode(column[at:at + AT_ONCE].to_pylist())
+        out += bpe.encode(column[at:at + AT_ONCE])
     return out
 
 
-def _ids(encoded: list[bytes]) -> pa.Array:
-    return list_array(np.frombuffer(b"".join(encoded), np.int32), [len(x) // 4 for x in encoded])
+def _ids(encoded: list[np.ndarray]) -> pa.Array:
+    return list_array(np.concatenate([np.empty(0, np.int32), *encoded]), [len(x) for x in encoded])

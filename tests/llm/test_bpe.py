@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,8 +32,8 @@ def random_texts(n: int) -> list[str]:
 def test_same_ids_and_text_as_library(path):
     ours, library = bpe.ByteBpe(path), Tokenizer.from_file(path)
     texts = ODD + random_texts(2000)
-    for text, raw in zip(texts, ours.encode(texts)):
-        ids = np.frombuffer(raw, np.int32)
+    texts += [text[:n] + end for text in random_texts(500) for n, end in ((7, "  "), (9, "\n "), (20, "\0 a"))]
+    for text, ids in zip(texts, ours.encode(pa.array(texts, pa.string())), strict=True):
         assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids
         assert ours.decode(ids) == (text or "")
 
