@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from eventflow.plans import streams_sql as Q
 from eventflow.sources.tables import read_table
 from eventflow.sources.topic import replay_topic
 from eventflow.streaming import totals as TT
+from eventflow.streaming.play_time import play_times
 from tests.compare import _norm, assert_same, duck
 from tests.conftest import data_root
 
@@ -128,6 +130,16 @@ def test_play_times_equal_a_batch_computation(spark, tables):
     assert not found and exact > 0
 
 
+def test_plays_are_matched_within_slots_of_time(spark):
+    rows = spark.sql("""
+        SELECT 1 AS user_id, timestamp_seconds(1700000000 + at) AS event_time, kind AS event_type, CAST(null AS string) AS reject_reason
+        FROM VALUES (0, 'play'), (1800, 'pause'), (1900, 'play'), (3701, 'pause'), (9000, 'play'), (9001, 'play'), (9001, 'pause'), (9500, 'pause') AS t(at, kind)
+    """)
+    found = play_times(rows)
+    assert sorted((int(r["play_start"].timestamp()) - 1700000000, r["play_sec"]) for r in found.collect()) == [(0, 1800), (9000, 1), (9001, 499)]
+    assert re.search(r"Join \[user_id#\d+, slot#\d+L\]", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_window_upsert_bounds(spark, tables):
     from eventflow.sources.tables import read_table
 
