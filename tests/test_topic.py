@@ -57,3 +57,9 @@ def test_peaks_of_sessions_over_hours(spark):
     seconds = [(r["hour_start"].timestamp(), r["peak"], r["peak_time"].timestamp()) for r in found]
     assert seconds == [(at(0).timestamp(), 1, at(0, 59, 59).timestamp()), (at(1).timestamp(), 3, at(1).timestamp()),
                        (at(2).timestamp(), 1, at(2).timestamp()), (at(4).timestamp(), 1, at(4).timestamp())]
+
+
+def test_choosing_valid_messages_does_not_repeat_the_decoding(spark, tiny_dir):
+    plan = P.decode_events(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("variant" in line for line in filters)
