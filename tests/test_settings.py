@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from eventflow.config import s3a_settings
+from pyspark.sql import functions as F
+
+from eventflow.config import s3a_settings, use_utc
 from eventflow.plans.exports import SERVED_TOTALS_SCHEMA
 from eventflow.sinks.jdbc import create_table_sql, merge_sql
 
@@ -31,3 +33,15 @@ def test_mysql_upsert_assigns_values():
 def test_mysql_tables_have_a_unique_row_key():
     sql = create_table_sql("mysql", "minute_totals", SERVED_TOTALS_SCHEMA, identity="id")
     assert "key_hash CHAR(64) NOT NULL" in sql and "PRIMARY KEY (key_hash)" in sql
+
+
+def test_tasks_are_merged_up_to_a_bounded_size(spark):
+    use_utc(spark)
+    # Merge as far as the size allows, whatever the number of cores.
+    setting = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
+    spark.conf.set(setting, "false")
+    try:
+        rows = spark.range(5_000_000).select(F.xxhash64("id").alias("x")).distinct()
+        assert rows.rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset(setting)
