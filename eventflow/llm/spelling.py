@@ -87,7 +87,8 @@ def signatures(word: Column, left_out: int, shorter: int = 0) -> Column:
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs of ``words`` (``word``, ``n``) that are one letter apart, in both directions: ``word``, ``near``, ``near_n``."""
     signed = lambda *kind: words.select("word", "n", F.explode(signatures(F.col("word"), *kind)).alias("signature"))
-    other = lambda rows: rows.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "signature")
+    # Each word has many signatures, so a vocabulary that looks small enough to broadcast is not: both sides are shuffled.
+    other = lambda rows: rows.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "signature").hint("merge")
     same_length, shorter, longer = signed(2), signed(1), signed(1, 1)
     replaced = same_length.join(other(same_length), "signature").where("word < near")
     inserted = shorter.join(other(longer), "signature")

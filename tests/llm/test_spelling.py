@@ -70,6 +70,14 @@ def test_equal_all_pairs(spark):
         spelling.variants(df, ratio=1)
 
 
+def test_signatures_are_not_broadcast(spark, capsys):
+    words = spark.createDataFrame([("letters", 9), ("leters", 5)], "word string, n long")
+    found = spelling.near_words(words)
+    assert {tuple(r) for r in found.collect()} == {("letters", "leters", 5), ("leters", "letters", 9)}
+    found.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
 def test_documents(spark, small_dir):
     docs = documents(spark, small_dir)
     assert rows(spelling.variants(docs)) == expected([r["text"] for r in docs.select("text").collect()])
