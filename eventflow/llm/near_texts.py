@@ -96,9 +96,10 @@ def frequent_runs(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [runs(t) for t in batch["text"].to_pylist()]
-            run, n = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"run": run[n > 2].view(np.int64), "n": n[n > 2]})
+            found = np.concatenate([np.empty(0, np.uint64), *(runs(t.as_py()) for t in batch["text"])])
+            found.sort()
+            run, n = np.unique(found[2:][found[2:] == found[:-2]], return_counts=True)  # few are there three times
+            yield pa.RecordBatch.from_pydict({"run": run.view(np.int64), "n": n + 2})
 
     counts = docs.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
     most = counts.orderBy(F.col("n").desc(), "run").limit(FREQUENT).select("run").toArrow()["run"]
@@ -110,9 +111,12 @@ def describe(text: Column) -> Column:
 
     @F.arrow_udf("n int, digest binary")
     def run(column: pa.Array) -> pa.Array:
-        found = [runs(text) for text in column.to_pylist()]
-        digests = [hashlib.blake2b(members.tobytes(), digest_size=16).digest() for members in found]
-        return pa.StructArray.from_arrays([pa.array([len(m) for m in found], pa.int32()), pa.array(digests, pa.binary())], ["n", "digest"])
+        sizes, digests = [], []
+        for t in column:
+            members = runs(t.as_py())
+            sizes.append(len(members))
+            digests.append(hashlib.blake2b(members.tobytes(), digest_size=16).digest())
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int32()), pa.array(digests, pa.binary())], ["n", "digest"])
 
     return run(text)
 
@@ -122,7 +126,7 @@ def firsts(text: Column, frequent: np.ndarray) -> Column:
 
     @F.arrow_udf("array<long>")
     def run(column: pa.Array) -> pa.Array:
-        found = [first_members(runs(text), frequent).view(np.int64) for text in column.to_pylist()]
+        found = [first_members(runs(t.as_py()), frequent).view(np.int64) for t in column]
         return list_array(np.concatenate([np.empty(0, np.int64), *found]), [len(x) for x in found])
 
     return run(text)
@@ -131,7 +135,7 @@ def firsts(text: Column, frequent: np.ndarray) -> Column:
 def sets(text: Column) -> Column:
     @F.arrow_udf("binary")
     def run(column: pa.Array) -> pa.Array:
-        return pa.array([runs(t).tobytes() for t in column.to_pylist()], pa.binary())
+        return pa.array([runs(t.as_py()).tobytes() for t in column], pa.binary())
 
     return run(text)
 
