@@ -11,10 +11,11 @@ the Jaccard similarity of their sets is 0.75 or more.  The result is exact.
    walked at once, and a pair of nodes is dropped when no two of its documents
    can share enough.  What is left is compared exactly, unless it is already
    known to be connected.
-3. A large cluster is cut into blocks.  Each first meets itself and the
-   cluster's first documents.  That connects most of a group of copies.
-   Documents then visit only those parts of the cluster, not yet connected to
-   theirs, with which they share enough first members.
+3. A large cluster is cut into blocks by its documents' smallest members, which
+   similar sets mostly share.  Each block first meets itself and the cluster's
+   first documents.  That connects most of a group of copies.  Documents then
+   visit only those parts of the cluster, not yet connected to theirs, with
+   which they share one of their rarer first members.
 """
 
 from __future__ import annotations
@@ -253,23 +254,33 @@ def least_shared(n: Column) -> Column:
     return F.greatest(F.floor(F.ceil(n * 0.75) / 10), F.lit(1))
 
 
-def visit(docs: DataFrame, ties: DataFrame) -> DataFrame:
+def visit(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """Links between the parts of large clusters.
 
     ``docs`` has each document's ``row``, ``n``, ``cluster``, ``members`` and
-    the ``part`` it is known to belong to; ``ties`` the first members (``row``,
-    ``member``).  Of two parts, the documents of the smaller visit the larger,
-    if they share enough first members with it and their sizes fit.
+    the ``part`` it is known to belong to; ``firsts`` the first members
+    (``row``, ``members``), the most frequent first.  Of two parts, the
+    documents of the smaller visit the larger, if they share a first member
+    that is not among their most frequent and their sizes fit.
     """
     parts = docs.groupBy("part").agg(
         F.struct(F.count("*"), "part").alias("rank"), F.min("n").alias("low"), F.max("n").alias("high"),
         F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"), F.sum("n").alias("volume"),
     )
     n_groups = 1 + (parts.agg(F.sum("volume")).first()[0] or 0) // BLOCK
-    held = docs.select("row", "n", "part").join(parts.select("part", "rank"), "part").join(ties, "row")
-    other = held.select(F.col("rank").alias("other"), "member").distinct()
-    met = held.join(other, "member").where("rank < other").groupBy("row", "n", "other").agg(F.count("*").alias("shared"))
-    met = met.where(F.col("shared") >= least_shared(F.col("n"))).select("row", "n", F.col("other.part").alias("part"))
+    held = docs.select("row", "n", "part").join(parts.select("part", "rank"), "part").join(firsts.withColumnRenamed("members", "firsts"), "row")
+    # Of the first members that similar sets share, each set leaves out all but one at most, so both keep the rarest.
+    rarer = F.slice("firsts", least_shared(F.col("n")).cast("int"), F.size("firsts"))
+    held = held.select("row", "n", "rank", F.explode(rarer).alias("member"))
+    # Members with the same holders lead to the same visits, so these count once; those held by one part lead to none.
+    alike = Window.partitionBy("member")
+    held = held.select(
+        "row", "n", "rank", F.xxhash64(F.count("*").over(alike), F.sum(F.shiftright("row", 24)).over(alike)).alias("holders"),
+        (F.min("rank").over(alike) < F.max("rank").over(alike)).alias("apart"),
+    )
+    held = held.where("apart").select("row", "n", "rank", "holders").distinct()
+    other = held.select(F.col("rank").alias("other"), "holders").distinct()
+    met = held.join(other, "holders").where("rank < other").select("row", "n", F.col("other.part").alias("part")).distinct()
     met = met.join(parts, "part").where("4 * n >= 3 * low and 3 * n <= 4 * high")
     # A large part has groups of its own, small ones share them.
     owner = F.when(F.col("blocks") > 1, F.col("part"))
@@ -307,12 +318,14 @@ def near_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     # Only rows that share enough first members with others can have a similar one.
     shared = docs.select("row", F.explode(firsts(F.col("text"), frequent_runs(docs))).alias("member"))
     shared = shared.withColumn("holders", F.count("*").over(Window.partitionBy("member"))).where("holders > 1")
-    shared = shared.groupBy("row").agg(F.collect_list("member").alias("members")).join(full.select("row", "n"), "row")
-    ties = saved(shared.where(F.size("members") >= least_shared(F.col("n"))).select("row", "members"), "text-shared").select("row", F.explode("members").alias("member"))
+    by_holders = F.sort_array(F.collect_list(F.struct("holders", "member")), asc=False)
+    shared = shared.groupBy("row").agg(by_holders["member"].alias("members")).join(full.select("row", "n"), "row")
+    shared = saved(shared.where(F.size("members") >= least_shared(F.col("n"))).select("row", "members"), "text-shared")
+    ties = shared.select("row", F.explode("members").alias("member"))
     # Those that share a first member with a smaller row are tied to it.
-    shared = ties.withColumn("least", F.min("row").over(Window.partitionBy("member"))).where("row <> least")
+    tied = ties.withColumn("least", F.min("row").over(Window.partitionBy("member"))).where("row <> least")
     same = full.groupBy("digest").agg(F.min("row").alias("stand_in"), F.first("n").alias("n"))
-    tied = saved(shared.select("row", "least").distinct(), "text-ties")
+    tied = saved(tied.select("row", "least").distinct(), "text-ties")
     clusters = components(tied).select(F.col("id").alias("row"), F.col("component").alias("cluster"))
     clusters = saved(clusters.union(clusters.select("cluster", "cluster")).distinct(), "text-clusters")
     # One document stands for all that have the same set.
@@ -323,7 +336,12 @@ def near_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     texts = saved(texts.select("row", "n", "cluster", "blocks", sets(F.col("text")).alias("members")), "text-members")
     # Small clusters share groups; a large one has a group for each block.
     n_groups = 1 + (texts.agg(F.sum(F.octet_length("members"))).first()[0] or 0) // (8 * BLOCK // 4)
-    home = F.when(F.col("blocks") > 1, F.pmod(F.xxhash64("row"), "blocks")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(n_groups)))
+    # Similar sets mostly have the same smallest member, so it sets the block.  A very common one has several.
+    texts = texts.withColumn("smallest", F.substring("members", 1, 8))
+    common = texts.where("blocks > 1").groupBy("cluster", "smallest").agg(F.ceil(F.sum("n") / BLOCK).alias("pieces")).where("pieces > 1")
+    texts = texts.join(F.broadcast(common), ["cluster", "smallest"], "left")  # one row for a block's worth of members, at most
+    piece = F.pmod(F.xxhash64("row"), F.coalesce("pieces", F.lit(1)))
+    home = F.when(F.col("blocks") > 1, F.pmod(F.xxhash64("smallest", piece), "blocks")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(n_groups)))
     owner = F.when(F.col("blocks") > 1, F.col("cluster"))
     texts = texts.withColumn("home", home.cast("int")).withColumn("owner", owner)
     columns = ["owner", "home", "row", "cluster", "part", "members", "visits"]
@@ -337,7 +355,7 @@ def near_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     if not large.isEmpty():
         part = components(links).select(F.col("id").alias("row"), F.col("component").alias("reached"))
         large = large.select("row", "n", "cluster", "members").join(part, "row", "left").withColumn("part", F.coalesce("reached", "row")).drop("reached")
-        links = links.union(saved(visit(large, ties), "text-links"))
+        links = links.union(saved(visit(large, shared), "text-links"))
     stands = full.join(same.drop("n"), "digest").select(F.col("row").alias("a"), F.col("stand_in").alias("b"))
     reach = components(links.union(stands.where("a <> b"))).withColumnRenamed("id", "row")
     rows = described.select("id", "row", "n").join(reach, "row", "left").withColumn("part", F.coalesce("component", "row"))
