@@ -53,6 +53,28 @@ def test_equal_all_pairs(spark, monkeypatch, block):
     assert found == expected(dict(enumerate(texts)))
 
 
+def test_blocks_bring_similar_documents_together(spark, monkeypatch):
+    monkeypatch.setattr(near_texts, "BLOCK", 3000)
+    monkeypatch.setattr(near_texts, "PIVOTS", 0)
+    monkeypatch.setattr(near_texts, "FREQUENT", 0)  # so that the passage ties all groups together
+    parts, visit = [], near_texts.visit
+
+    def watched(docs, firsts):
+        parts.append((docs.count(), docs.select("part").distinct().count()))
+        return visit(docs, firsts)
+
+    monkeypatch.setattr(near_texts, "visit", watched)
+    passage, texts = " ".join(f"c{i}" for i in range(60)), {}
+    for i in range(96):  # 12 groups of 8, one word apart, and a passage that all share
+        words = [f"g{i % 12}w{k}" for k in range(140)]
+        words[i] = f"own{i}"
+        texts[i] = f"{' '.join(words)} {passage}"
+    found = near_texts.near_texts(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["id"]: (r["n"], r["component"]) for r in found} == expected(texts)
+    [(n, n_parts)] = parts
+    assert n == 96 and n_parts < 30
+
+
 def test_odd_keys_and_no_rows(spark):
     rows = [(5, "a b c d e f"), (5, "a b c d e f"), (None, "a b c d e f"), (2, "A b c d e f"), (None, None), (7, "g h i")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
