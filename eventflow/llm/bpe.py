@@ -62,10 +62,10 @@ class Ending(dict):
 
     __slots__ = ("text", "tokens", "known")
 
-    def __init__(self, text: str, known: dict[str, Ending | None], ids: dict[str, int]):
+    def __init__(self, text: str, known: dict[str, Ending | None], tokens: dict[str, tuple[int, int]]):
         self.text, self.known = text, known
         ends = (text[i:] for i in range(len(text)))
-        self.tokens = tuple((len(t), ids[t]) for t in ends if t in ids)
+        self.tokens = tuple(tokens[t] for t in ends if t in tokens)
 
     def __missing__(self, byte: str) -> Ending:
         text = self.text + byte
@@ -109,11 +109,11 @@ class ByteBpe:
             token = self.ids[self.tokens[a] + self.tokens[b]]
             self.last_parts[token] = [*self.last_parts[b][:-1], (b, rank), (token, math.inf)]
             self.first_parts[token] = [*self.first_parts[a][:-1], (a, rank), (token, math.inf)]
-        ids = {t.decode("latin-1"): i for t, i in self.ids.items()}
+        tokens = {t.decode("latin-1"): (len(t), i) for t, i in self.ids.items()}
         self.sizes = {i: len(t) for i, t in self.tokens.items()}
         starts: dict[str, Ending] = {}
-        for text in {t[:n] for t in ids for n in range(len(t) + 1)}:
-            starts[text] = Ending(text, starts, ids)
+        for text in {t[:n] for t in tokens for n in range(len(t) + 1)}:
+            starts[text] = Ending(text, starts, tokens)
         self.nothing = starts[""]
         self.n = max(self.tokens) + 1
         self.follows = Followers(self._follows, self.n)
@@ -264,6 +264,7 @@ def _encoded(column: pa.Array, path: str) -> list[np.ndarray]:
     bpe, out = vocabulary(path), []
     for at in range(0, len(column), AT_ONCE):
         out += bpe.encode(column[at:at + AT_ONCE])
+        pa.default_memory_pool().release_unused()  # or a worker keeps it, also while it waits for other work
     return out
 
 

@@ -34,6 +34,8 @@ PATTERNS = {
 BEGINNINGS = (4, 5, 6, 7)
 #: Tokens whose features a worker keeps; beyond it, it starts anew.
 KEPT_TOKENS = 300_000
+#: Texts whose features are held as Python strings at a time.
+AT_ONCE = 500
 EDGES = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
 
 
@@ -67,11 +69,17 @@ def features_of(text: Column) -> Column:
 
     @F.arrow_udf("array<string>")
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted(counted(t or "", word_features)) for t in texts.to_pylist()], pa.list_(pa.string()))
+        return found_features(texts)
 
     return run(text)
 
 
+def found_features(texts: pa.Array) -> pa.ListArray:
+    kind = pa.list_(pa.string())
+    parts = (texts[at:at + AT_ONCE].to_pylist() for at in range(0, len(texts), AT_ONCE))
+    return pa.concat_arrays([pa.array([], kind), *(pa.array([sorted(counted(t or "", word_features)) for t in part], kind) for part in parts)])
+
+
 class Model:
     """Weights of features, and the bias."""
 

@@ -38,6 +38,12 @@ def test_same_ids_and_text_as_library(path):
         assert ours.decode(ids) == (text or "")
 
 
+def test_endings_share_what_they_know_of_a_token(path):
+    ours = bpe.ByteBpe(path)
+    pairs = [pair for ending in ours.nothing.known.values() for pair in ending.tokens]
+    assert len({id(pair) for pair in pairs}) == len(set(pairs)) == len(ours.ids)
+
+
 def test_columns(spark, path):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(ODD)], "ids long, text string")
     out = df.withColumn("found", bpe.encode(F.col("text"), path)).withColumn("back", bpe.decode(F.col("found"), path))

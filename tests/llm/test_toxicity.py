@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from eventflow.llm import queries, toxicity
@@ -23,6 +25,17 @@ def test_held_out_labels(spark):
     assert (ranks[found.toxic == 1].sum() - n * (n + 1) / 2) / (n * (len(found) - n)) > 0.95
 
 
+def test_features_of_many_texts_take_little_memory():
+    texts = [" ".join(f"{i}word{k}" for k in range(60)) for i in range(2000)] + [None, ""]
+    tracemalloc.start()
+    found = toxicity.found_features(pa.array(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == len(texts) and found[-1].as_py() == found[-2].as_py() == []
+    assert found[1999].as_py() == sorted(toxicity.counted(texts[1999], toxicity.word_features))
+    assert peak < 16e6
+
+
 def test_label_model_mends_wrong_labels():
     rng = np.random.default_rng(4)
     truth = (rng.random(4000) < 0.2).astype(int)
